@@ -39,3 +39,10 @@ def is_admin(email: Column | str, role: Column | str, admin_email: str = config.
     e = F.col(email) if isinstance(email, str) else email
     r = F.col(role) if isinstance(role, str) else role
     return e.eqNullSafe(F.lit(admin_email.strip().lower())) | r.eqNullSafe(F.lit(config.ADMIN_ROLE))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
