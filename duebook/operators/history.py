@@ -82,14 +82,15 @@ def aging_backfill_month_ends(clean: DataFrame) -> DataFrame:
     pay = F.col("payment_date")
 
     def enter(days: int) -> F.Column:
-        # First month end at which the row is at least ``days`` overdue.
-        when = F.last_day(_ceil_date(pay + F.make_dt_interval(F.lit(days)) * F.lit(1)))
-        return F.greatest(start, when)
+        # First month end at which the row is at least ``days`` overdue; null without a
+        # payment date (``greatest`` alone would skip the null and return ``start``).
+        when = F.last_day(_ceil_date(pay + F.make_dt_interval(F.lit(days))))
+        return F.when(pay.isNotNull(), F.greatest(start, when))
 
     none = F.lit(None).cast("date")
     # (bucket column, first month end in the bucket, first month end past it)
     spans = [
-        (config.BUCKET_COLUMNS[0], start, F.when(pay.isNull(), none).otherwise(enter(0))),
+        (config.BUCKET_COLUMNS[0], start, enter(0)),
         (config.BUCKET_COLUMNS[1], enter(0), enter(31)),
         (config.BUCKET_COLUMNS[2], enter(31), enter(61)),
         (config.BUCKET_COLUMNS[3], enter(61), enter(91)),
@@ -97,7 +98,6 @@ def aging_backfill_month_ends(clean: DataFrame) -> DataFrame:
     ]
     events = []
     for name, lo, hi in spans:
-        lo = lo if name == config.BUCKET_COLUMNS[0] else F.when(pay.isNotNull(), lo)
         events.append(F.struct(F.lit(name).alias("b"), lo.alias("m"), F.col("amount").alias("v")))
         events.append(F.struct(F.lit(name).alias("b"), hi.alias("m"), (-F.col("amount")).alias("v")))
     exploded = scoped.select("ledger_id", "last_me", F.inline(F.array(*events)))
