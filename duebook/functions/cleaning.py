@@ -52,8 +52,13 @@ def parse_timestamp(c: Column | str, formats: Iterable[str] = config.DATE_FORMAT
 
 def coerce_amount(c: Column | str) -> Column:
     """The amount as ``decimal(20,4)``; text that is not a plain number, or does not fit, is 0."""
-    text = strip_space(_col(c))
-    number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast(config.AMOUNT_TYPE))
+    c = _col(c)
+    # Fast path: most amounts are already plain numbers; only the rest pay for the strip.
+    stripped = strip_space(c)
+    number = (
+        F.when(c.rlike(PLAIN_NUMBER), c.try_cast(config.AMOUNT_TYPE))
+        .when(stripped.rlike(PLAIN_NUMBER), stripped.try_cast(config.AMOUNT_TYPE))
+    )
     return F.coalesce(number, F.lit(0).cast(config.AMOUNT_TYPE))
 
 

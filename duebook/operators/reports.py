@@ -1,9 +1,9 @@
 """Per-vendor aging reports over the aged ledger.
 
-All three reports come out of one aggregation: each in-scope row is expanded into the
-reports it belongs to (one or two), and one ``groupBy(ledger, report, supplier, vendor)``
-with five conditional sums builds every report at once. Partial aggregation runs before the
-shuffle, so a supplier holding a large share of the rows costs no more than a small one.
+All three reports come out of one aggregation per vendor line (conditional sums per
+account and bucket); partial aggregation runs before the only shuffle, so a supplier holding
+a large share of the rows costs no more than a small one. Positions are ranked without
+putting a whole ledger in one task (see ``ranking``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from duebook import config
 from duebook.functions.money import format_money
 from duebook.operators.ranking import positions
+from duebook.session import bounded_broadcast
 
 LEDGER = ("ledger_id",)
 VENDOR = ("supplier", "vendor_name")
@@ -61,20 +62,42 @@ def debit_balances(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame
 
 
 def report_rows(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
-    """All three reports, labelled by ``report``, from one aggregation (no position)."""
+    """All three reports, labelled by ``report``, from one aggregation (no position).
+
+    One ``groupBy(ledger, supplier, vendor)`` computes the five bucket sums separately for
+    the prepayment and the payables account, plus each account's row count. Each vendor
+    line then yields its report rows by projection: AP Aging (both accounts added),
+    Downpayments (if it has prepayment rows) and Debit Balances (if it has payables rows
+    and their exact total is positive). One shuffle, and each line item is aggregated once.
+    """
     acct = F.col("gl_account")
-    labels = F.array_compact(F.array(
-        F.lit(config.AP_AGING),
-        F.when(acct == config.PREPAYMENT_ACCOUNT, F.lit(config.DOWNPAYMENTS)),
-        F.when(acct == config.PAYABLES_ACCOUNT, F.lit(config.DEBIT_BALANCES)),
+    scoped = aged.where(acct.isin(*config.REPORT_ACCOUNTS))
+    zero = F.lit(0).cast(config.REPORT_MONEY_TYPE)
+    sums = []
+    for tag, account in (("p", config.PREPAYMENT_ACCOUNT), ("q", config.PAYABLES_ACCOUNT)):
+        on_account = acct == account
+        sums.append(F.count(F.when(on_account, F.lit(1))).alias(f"{tag}_n"))
+        for label, name in zip(config.BUCKETS, config.BUCKET_COLUMNS):
+            hit = on_account & (F.col("aging_bucket") == label)
+            sums.append(F.coalesce(F.sum(F.when(hit, F.col("amount"))), zero).alias(f"{tag}_{name}"))
+    per_line = scoped.groupBy(*ledger, *VENDOR).agg(*sums)
+
+    def report(name: str, values: list, keep) -> F.Column:
+        cells = [v.cast(config.REPORT_MONEY_TYPE).alias(c) for v, c in zip(values, config.BUCKET_COLUMNS)]
+        total = sum(values[1:], values[0]).cast(config.REPORT_MONEY_TYPE).alias("total_balance")
+        return F.when(keep, F.struct(F.lit(name).alias("report"), *cells, total))
+
+    pre = [F.col(f"p_{c}") for c in config.BUCKET_COLUMNS]
+    pay = [F.col(f"q_{c}") for c in config.BUCKET_COLUMNS]
+    both = [a + b for a, b in zip(pre, pay)]
+    pay_total = sum(pay[1:], pay[0])
+    reports_of_line = F.array_compact(F.array(
+        report(config.AP_AGING, both, F.lit(True)),
+        report(config.DOWNPAYMENTS, pre, F.col("p_n") > 0),
+        report(config.DEBIT_BALANCES, pay, (F.col("q_n") > 0) & (pay_total > 0)),
     ))
-    expanded = (
-        aged.where(acct.isin(*config.REPORT_ACCOUNTS))
-        .select(*ledger, *VENDOR, "aging_bucket", "amount", F.explode(labels).alias("report"))
-    )
-    grouped = _with_total(expanded.groupBy(*ledger, "report", *VENDOR).agg(*_bucket_sums()))
-    kept = grouped.where((F.col("report") != config.DEBIT_BALANCES) | (F.col("total_balance") > 0))
-    return kept.select(*ledger, "report", *VENDOR, *MONEY_COLUMNS)
+    out = per_line.select(*ledger, *VENDOR, F.inline(reports_of_line))
+    return out.select(*ledger, "report", *VENDOR, *MONEY_COLUMNS)
 
 
 def sort_key() -> list:
@@ -114,11 +137,12 @@ def format_amounts(rows: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame
 def debit_balance_lines(aged: DataFrame, debit: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
     """The aged payables rows behind every debit-balance vendor line.
 
-    A semi join on (ledger, supplier, vendor name): the line items are shuffled once on the
-    vendor key (AQE splits a hot supplier), and the report side only contributes its keys.
+    A semi join on (ledger, supplier, vendor name). The report side holds one row per
+    vendor line; it is broadcast after a size check, so the line items are not shuffled.
+    Beyond the bound the join shuffles on the vendor key and AQE splits a hot supplier.
     """
     payables = aged.where(F.col("gl_account") == config.PAYABLES_ACCOUNT)
-    keys = debit.select(*ledger, *VENDOR)
+    keys = bounded_broadcast(debit.select(*ledger, *VENDOR))
     lines = payables.join(keys, [*ledger, *VENDOR], "left_semi")
     return lines.select(
         *ledger, "row_no", *VENDOR, "posting_date", "payment_date", "amount", "days", "aging_bucket"
