@@ -66,9 +66,30 @@ def vendor_name_variants(clean: DataFrame) -> DataFrame:
     return per_supplier.where(F.size("names") >= 2).select("supplier", "names", "lines")
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes (64 + 32 bits) of every column of a row.
+
+    Each column is hashed together with a null flag, because Spark's hashes skip nulls and
+    rows such as (null, 'x') and ('x', null) would otherwise hash alike.
+    """
+    parts = []
+    for c in df.columns:
+        parts.extend([F.col(c), F.col(c).isNull()])
+    return [F.xxhash64(*parts).alias("_fp64"), F.hash(*parts).alias("_fp32")]
+
+
 def repeated_line_audit(items: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column, with the amount the repeats add."""
-    groups = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Groups of rows identical in every column, with the amount the repeats add.
+
+    Rows are grouped by (ledger_id, row_no) and a 96-bit fingerprint of the whole row, so
+    the shuffle carries a few narrow columns instead of every column of every row (partial
+    aggregation cannot shrink a table whose rows are mostly unique). Identical rows always
+    share a fingerprint; two different rows with the same (ledger_id, row_no) would have to
+    collide on all 96 bits to be merged.
+    """
+    groups = items.groupBy("ledger_id", "row_no", *row_fingerprint(items)).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("amount_local").alias("amount_local")
+    ).where(F.col("copies") >= 2)
     amount = fn.coerce_amount(fn.null_tokens("amount_local"))
     return groups.select(
         "ledger_id", "row_no", "copies", amount.alias("amount"),

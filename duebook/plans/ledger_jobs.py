@@ -133,7 +133,7 @@ def format_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debit_balance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items behind every debit-balance vendor line."""
-    a = store(aged(spark, data_dir), "aged-ledger")
+    a = aged(spark, data_dir)
     return reports.debit_balance_lines(a, reports.debit_balances(a))
 
 
@@ -171,9 +171,8 @@ def ledger_aging_summaries(spark: SparkSession, data_dir: str, run_date: dt.date
     out_root = out_root or scratch_path(spark, "aging-runs")
     rows = store(reports.report_rows(aged(spark, data_dir)), "report-rows")
     rates = resolve_eur_rate(spark, data_dir)
-    result = summary.ledger_summaries(rows, rates)
-    sinks.write_summaries(result, out_root, run_date)
-    return result
+    sinks.write_summaries(summary.ledger_summaries(rows, rates), out_root, run_date)
+    return sinks.read_summaries(spark, out_root, run_date)
 
 
 def ledger_aging_reports(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,

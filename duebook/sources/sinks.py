@@ -57,6 +57,20 @@ def write_summaries(summaries: DataFrame, out_root: str, run_date: dt.date) -> N
     summaries.write.mode("overwrite").partitionBy("report").parquet(run_dir(out_root, run_date, "summaries"))
 
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("ledger_id", T.LongType()),
+    T.StructField("basis", T.StringType()),
+    T.StructField("unit", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("total",) + config.BUCKET_COLUMNS],
+])
+
+
+def read_summaries(spark: SparkSession, out_root: str, run_date: dt.date) -> DataFrame:
+    """A run's stored summaries read back, without the run stamp."""
+    df = read_run(spark, out_root, run_date, kind="summaries", schema=SUMMARY_SCHEMA)
+    return df.select("ledger_id", "report", "basis", "unit", "total", *config.BUCKET_COLUMNS)
+
+
 def _bundle_of(items: DataFrame) -> DataFrame:
     raw = items.select("ledger_id", "row_no", *config.AGING_COLUMNS)
     return reports.report_bundle(aging.attach_as_of(clean.ledger_clean(raw)))
