@@ -78,6 +78,23 @@ def row_fingerprint(df: DataFrame) -> list:
     return [F.xxhash64(*parts).alias("_fp64"), F.hash(*parts).alias("_fp32")]
 
 
+def supplier_number_variants(clean: DataFrame) -> DataFrame:
+    """Numeric supplier numbers that differ only by leading zeros (``001000040`` and
+    ``1000040``). Reports keep such spellings apart as different vendors, so this lists them
+    for review: the number without leading zeros, its spellings in code-point order, and the
+    line count over all ledgers. Counted per spelling first, so hot suppliers are combined
+    map-side.
+    """
+    numeric = clean.where(F.col("supplier").rlike(r"\A[0-9]+\z"))
+    per_spelling = numeric.groupBy("supplier").agg(F.count(F.lit(1)).alias("_n"))
+    stripped = F.regexp_extract("supplier", r"\A0*([0-9]*)", 1)
+    keyed = per_spelling.withColumn("supplier_number", F.when(stripped == "", F.lit("0")).otherwise(stripped))
+    grouped = keyed.groupBy("supplier_number").agg(
+        F.sort_array(F.collect_list("supplier")).alias("variants"), F.sum("_n").alias("lines")
+    )
+    return grouped.where(F.size("variants") >= 2)
+
+
 def repeated_line_audit(items: DataFrame) -> DataFrame:
     """Groups of rows identical in every column, with the amount the repeats add.
 

@@ -225,6 +225,11 @@ def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.vendor_name_variants(cleaned(spark, data_dir))
 
 
+def supplier_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric supplier numbers that differ only by leading zeros, for review."""
+    return audits.supplier_number_variants(cleaned(spark, data_dir))
+
+
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items delivered more than once."""
     return audits.repeated_line_audit(tables.read_table(spark, data_dir, "ap_line_items"))

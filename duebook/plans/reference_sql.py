@@ -251,6 +251,15 @@ VENDOR_NAME_VARIANTS_SQL = f"""WITH {_CLEAN_CTE}
 SELECT supplier, list_sort(list_distinct(list(vendor_name))) AS names, count(*) AS lines
 FROM clean GROUP BY supplier HAVING count(DISTINCT vendor_name) >= 2"""
 
+SUPPLIER_NUMBER_VARIANTS_SQL = f"""WITH {_CLEAN_CTE},
+spell AS (
+  SELECT supplier, count(*) AS n,
+    coalesce(nullif(ltrim(supplier, '0'), ''), '0') AS supplier_number
+  FROM clean WHERE regexp_full_match(supplier, '[0-9]+') GROUP BY supplier
+)
+SELECT supplier_number, list_sort(list(supplier)) AS variants, sum(n) AS lines
+FROM spell GROUP BY supplier_number HAVING count(*) >= 2"""
+
 _ALL_ITEM_COLUMNS = (
     "ledger_id, row_no, company_code, supplier, vendor_name, document_number, document_type, gl_account, "
     "posting_date, payment_date, amount_local, local_currency, item_text, loaded_at"
@@ -491,6 +500,7 @@ BY_QUERY = {
     "account_mapping_audit": ACCOUNT_MAPPING_AUDIT_SQL,
     "vendor_name_variants": VENDOR_NAME_VARIANTS_SQL,
     "repeated_line_audit": REPEATED_LINE_AUDIT_SQL,
+    "supplier_number_variants": SUPPLIER_NUMBER_VARIANTS_SQL,
     "late_line_audit": LATE_LINE_AUDIT_SQL,
     "currency_consistency_audit": CURRENCY_CONSISTENCY_AUDIT_SQL,
     "aging_backfill_month_ends": AGING_BACKFILL_MONTH_ENDS_SQL,
