@@ -6,19 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def round_thousands(value: Column) -> Column:
+    """A value in thousands, as a double, rounded half to even to a whole number."""
+    return F.bround(value.cast("double") / F.lit(1000.0), 0).cast("bigint")
+
+
+def convert_to_eur(total: Column, eur_rate: Column) -> Column:
+    """An exact local total in EUR as a double (``eur_rate`` is local units per EUR);
+    null when the rate is null."""
+    return F.try_divide(total.cast("double"), eur_rate.cast("double"))
+
+
 def thousands(total: Column) -> Column:
     """An exact total in thousands, rounded half to even to a whole number."""
-    return F.bround(total.cast("double") / F.lit(1000.0), 0).cast("bigint")
+    return round_thousands(total)
 
 
 def eur_thousands(total: Column, eur_rate: Column) -> Column:
-    """A local total converted at ``eur_rate`` (local units per EUR), then in thousands.
-
-    Divides by the rate first, in double, then by 1000, and rounds half to even. A null
-    rate gives null.
-    """
-    eur = F.try_divide(total.cast("double"), eur_rate.cast("double"))
-    return F.bround(eur / F.lit(1000.0), 0).cast("bigint")
+    """A local total converted to EUR (divided by the rate first, in double), then in
+    thousands, rounded half to even."""
+    return round_thousands(convert_to_eur(total, eur_rate))
 
 
 def format_money(c: Column) -> Column:

@@ -39,10 +39,47 @@ def _with_total(df: DataFrame, amount_type: str = config.REPORT_MONEY_TYPE) -> D
     return df.withColumn("total_balance", total.cast(amount_type))
 
 
+def filter_account_set(aged: DataFrame, accounts: Sequence[str] = config.REPORT_ACCOUNTS) -> DataFrame:
+    """Rows on any of ``accounts`` (cleaned account text compared exactly)."""
+    return aged.where(F.col("gl_account").isin(*accounts))
+
+
+def filter_account(aged: DataFrame, account: str = config.PAYABLES_ACCOUNT) -> DataFrame:
+    """Rows on one account."""
+    return aged.where(F.col("gl_account") == account)
+
+
+def aging_pivot(rows: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Sum of amount per (ledger, supplier, vendor name) and bucket, one column per bucket.
+
+    Conditional sums instead of ``pivot()``: one aggregation, one shuffle, and the five
+    bucket columns always present in order (0 when a line has nothing in a bucket).
+    """
+    return rows.groupBy(*ledger, *VENDOR).agg(*_bucket_sums())
+
+
+def dense_buckets(pivot: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """The pivot in long form: exactly five rows per vendor line, one per bucket in order,
+    with 0 where the line has nothing in that bucket."""
+    cells = [F.struct(F.lit(i + 1).alias("bucket_order"), F.lit(label).alias("aging_bucket"),
+                      F.col(name).alias("amount"))
+             for i, (label, name) in enumerate(zip(config.BUCKETS, config.BUCKET_COLUMNS))]
+    return pivot.select(*ledger, *VENDOR, F.inline(F.array(*cells)))
+
+
+def total_balance(pivot: DataFrame) -> DataFrame:
+    """Add ``total_balance``, the sum of the five bucket columns."""
+    return _with_total(pivot)
+
+
+def filter_positive_total(report: DataFrame) -> DataFrame:
+    """Vendor lines whose exact total is strictly positive (applied after aggregation)."""
+    return report.where(F.col("total_balance") > 0)
+
+
 def aging_report(aged: DataFrame, accounts: Sequence[str], ledger: Sequence[str] = LEDGER) -> DataFrame:
     """One row per (ledger, supplier, vendor name) over rows on ``accounts``, five bucket sums."""
-    kept = aged.where(F.col("gl_account").isin(*accounts))
-    return _with_total(kept.groupBy(*ledger, *VENDOR).agg(*_bucket_sums()))
+    return total_balance(aging_pivot(filter_account_set(aged, accounts), ledger))
 
 
 def ap_aging(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
@@ -57,8 +94,7 @@ def prepayment_aging(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFra
 
 def debit_balances(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
     """The payables account alone, vendor lines whose exact total is strictly positive."""
-    report = aging_report(aged, (config.PAYABLES_ACCOUNT,), ledger)
-    return report.where(F.col("total_balance") > 0)
+    return filter_positive_total(aging_report(aged, (config.PAYABLES_ACCOUNT,), ledger))
 
 
 def report_rows(aged: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook import config
 from duebook.functions.cleaning import strip_space
-from duebook.functions.money import eur_thousands, thousands
+from duebook.functions.money import convert_to_eur, eur_thousands, round_thousands, thousands
 from duebook.operators.reports import MONEY_COLUMNS
 from duebook.session import bounded_broadcast
 
@@ -48,8 +48,9 @@ def _totals(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _two_rows(totals: DataFrame, group: Sequence[str], currency, eur_rate) -> DataFrame:
-    """Expand each totals row into its ``local`` and ``eur`` rows."""
+def unit_rows(totals: DataFrame, group: Sequence[str], currency, eur_rate) -> DataFrame:
+    """Expand each totals row (``total`` and the five buckets) into a ``local`` row in
+    thousands of the ledger currency and an ``eur`` row in thousands of EUR."""
     local = F.struct(
         F.lit("local").alias("basis"),
         F.concat(F.lit("k"), currency).alias("unit"),
@@ -76,22 +77,43 @@ def aging_summary(bundle: DataFrame, ledger_id: int, currency: str = config.DEFA
         raise ValueError(f"EUR rate must be greater than 0, got {eur_rate}")
     rows = bundle.where(F.col("ledger_id") == F.lit(ledger_id))
     totals = _totals(rows, ["report"])
-    out = _two_rows(totals, ["report"], F.lit(currency), F.lit(float(eur_rate)))
+    out = unit_rows(totals, ["report"], F.lit(currency), F.lit(float(eur_rate)))
     return out.select("report", "basis", "unit", *SUMMARY_VALUES)
 
 
+def with_rates(rows: DataFrame, rates: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Attach each ledger's ``currency`` and ``eur_rate`` (size-checked broadcast of the
+    per-upload rate table); a ledger without one gets the default currency and its rate."""
+    joined = rows.join(bounded_broadcast(rates.select(*ledger, "currency", "eur_rate")), list(ledger), "left")
+    missing = F.col("currency").isNull()
+    return joined.withColumns({
+        "currency": F.when(missing, F.lit(config.DEFAULT_CURRENCY)).otherwise(F.col("currency")),
+        "eur_rate": F.when(missing, F.lit(config.default_eur_rate(config.DEFAULT_CURRENCY))).otherwise(F.col("eur_rate")),
+    })
+
+
+def report_totals_in_eur(rows: DataFrame, rates: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Exact column totals per ledger and report converted to EUR, unrounded."""
+    totals = with_rates(_totals(rows, [*ledger, "report"]), rates, ledger)
+    return totals.select(*ledger, "report", "currency", "eur_rate",
+                         *[convert_to_eur(F.col(c), F.col("eur_rate")).alias(f"{c}_eur") for c in SUMMARY_VALUES])
+
+
+def report_totals_in_thousands(rows: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Column totals per ledger and report in thousands of the ledger currency, each cell
+    rounded half to even on its own."""
+    totals = _totals(rows, [*ledger, "report"])
+    return totals.select(*ledger, "report", *[round_thousands(F.col(c)).alias(c) for c in SUMMARY_VALUES])
+
+
 def ledger_summaries(rows: DataFrame, rates: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
     """Two-row summaries for every ledger and non-empty report, with each upload's rate.
 
     ``rates`` has one row per ledger (``currency``, ``eur_rate``); a ledger without one
     uses the default currency at its default rate.
     """
-    totals = _totals(rows, [*ledger, "report"])
-    joined = totals.join(bounded_broadcast(rates.select(*ledger, "currency", "eur_rate")), list(ledger), "left")
-    missing = F.col("currency").isNull()
-    currency = F.when(missing, F.lit(config.DEFAULT_CURRENCY)).otherwise(F.col("currency"))
-    rate = F.when(missing, F.lit(config.default_eur_rate(config.DEFAULT_CURRENCY))).otherwise(F.col("eur_rate"))
-    out = _two_rows(joined, [*ledger, "report"], currency, rate)
+    joined = with_rates(_totals(rows, [*ledger, "report"]), rates, ledger)
+    out = unit_rows(joined, [*ledger, "report"], F.col("currency"), F.col("eur_rate"))
     return out.select(*ledger, "report", "basis", "unit", *SUMMARY_VALUES)
 
 
@@ -103,7 +125,7 @@ def group_vendor_exposure_eur(current: DataFrame, rates: DataFrame) -> DataFrame
     """
     valid = rates.where(F.col("eur_rate").isNotNull()).select("ledger_id", "eur_rate")
     joined = current.join(bounded_broadcast(valid), "ledger_id", "inner")
-    eur = {c: F.col(c).cast("double") / F.col("eur_rate") for c in MONEY_COLUMNS}
+    eur = {c: convert_to_eur(F.col(c), F.col("eur_rate")) for c in MONEY_COLUMNS}
     return joined.groupBy("supplier").agg(
         F.countDistinct("ledger_id").alias("ledgers"),
         *[F.sum(eur[c]).alias(f"{c}_eur") for c in config.BUCKET_COLUMNS],

@@ -111,6 +111,38 @@ def debit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.debit_balances(aged(spark, data_dir))
 
 
+def filter_account_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aged line items on either report account."""
+    return reports.filter_account_set(aged(spark, data_dir))
+
+
+def filter_account(spark: SparkSession, data_dir: str, account: str = config.PAYABLES_ACCOUNT) -> DataFrame:
+    """Aged line items on one account (default: payables)."""
+    return reports.filter_account(aged(spark, data_dir), account)
+
+
+def aging_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger and vendor line on the report accounts, the five bucket sums."""
+    return reports.aging_pivot(reports.filter_account_set(aged(spark, data_dir)))
+
+
+def dense_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket sums in long form: five rows per vendor line, zeros included."""
+    return reports.dense_buckets(aging_pivot(spark, data_dir))
+
+
+def total_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger and vendor line on the report accounts, the sum of its five buckets."""
+    pivot = reports.total_balance(aging_pivot(spark, data_dir))
+    return pivot.select("ledger_id", "supplier", "vendor_name", "total_balance")
+
+
+def filter_positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payables-account vendor lines kept only when their exact total is positive."""
+    payables = reports.aging_report(aged(spark, data_dir), (config.PAYABLES_ACCOUNT,))
+    return reports.filter_positive_total(payables)
+
+
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three reports of every ledger, labelled and positioned."""
     return reports.report_bundle(aged(spark, data_dir))
@@ -152,6 +184,21 @@ def resolve_eur_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def convert_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact report totals per ledger converted to EUR at each upload's rate, unrounded."""
+    return summary.report_totals_in_eur(reports.report_rows(aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
+
+
+def round_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report totals per ledger in thousands of local currency, each cell rounded half to even."""
+    return summary.report_totals_in_thousands(reports.report_rows(aged(spark, data_dir)))
+
+
+def unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger's report totals as a local-currency row and a EUR row, in thousands."""
+    return summary.ledger_summaries(reports.report_rows(aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
+
+
 def aging_summary(spark: SparkSession, data_dir: str, ledger_id: int | None = None,
                   currency: str = config.DEFAULT_CURRENCY, eur_rate: float | None = None) -> DataFrame:
     """Two-row thousands summaries of one ledger's reports (default: the lowest ledger id)."""

@@ -139,6 +139,19 @@ bundle AS (
 )"""
 
 REPORT_BUNDLE_SQL = f"WITH {_BUNDLE_CTE} SELECT * FROM bundle"
+
+FILTER_ACCOUNT_SET_SQL = f"WITH {_AGED_CTE} SELECT * FROM aged WHERE {_AP}"
+FILTER_ACCOUNT_SQL = f"WITH {_AGED_CTE} SELECT * FROM aged WHERE {_PY}"
+AGING_PIVOT_SQL = f"WITH {_AGED_CTE} SELECT * EXCLUDE (total_balance) FROM ({_report(_AP)})"
+DENSE_BUCKETS_SQL = f"""WITH {_AGED_CTE}, p AS ({_report(_AP)})
+SELECT ledger_id, supplier, vendor_name, bucket_order, aging_bucket, amount FROM (
+  SELECT ledger_id, supplier, vendor_name, 1 AS bucket_order, 'Not Due' AS aging_bucket, not_due AS amount FROM p
+  UNION ALL SELECT ledger_id, supplier, vendor_name, 2, '1-30 Days', days_1_30 FROM p
+  UNION ALL SELECT ledger_id, supplier, vendor_name, 3, '31-60 Days', days_31_60 FROM p
+  UNION ALL SELECT ledger_id, supplier, vendor_name, 4, '61-90 Days', days_61_90 FROM p
+  UNION ALL SELECT ledger_id, supplier, vendor_name, 5, '90+ Days', days_90_plus FROM p)"""
+TOTAL_BALANCE_SQL = f"WITH {_AGED_CTE} SELECT ledger_id, supplier, vendor_name, total_balance FROM ({_report(_AP)})"
+FILTER_POSITIVE_TOTAL_SQL = f"WITH {_AGED_CTE} SELECT * FROM ({_report(_PY)}) WHERE total_balance > 0"
 SORT_BY_BALANCE_SQL = f"""WITH {_BUNDLE_CTE}
 SELECT ledger_id, report, supplier, vendor_name, total_balance, position FROM bundle"""
 REPORT_TOTALS_SQL = f"""WITH {_BUNDLE_CTE}
@@ -215,6 +228,22 @@ UNION ALL
 SELECT ledger_id, report, 'eur' AS basis, 'kEUR' AS unit, {_EUR}
 FROM r_ r GROUP BY ledger_id, report"""
 
+UNIT_ROWS_SQL = LEDGER_AGING_SUMMARIES_SQL
+
+_TOTAL_COLS = [("total", "total_balance")] + [(c, c) for c in config.BUCKET_COLUMNS]
+
+ROUND_THOUSANDS_SQL = f"""WITH {_BUNDLE_CTE}
+SELECT ledger_id, report, {", ".join(f"CAST(round_even(CAST(sum({src}) AS DOUBLE) / 1000, 0) AS BIGINT) AS {dst}" for dst, src in _TOTAL_COLS)}
+FROM bundle GROUP BY ledger_id, report"""
+
+CONVERT_TO_EUR_SQL = f"""WITH {_BUNDLE_CTE}, {_RATE_CTE},
+t AS (SELECT ledger_id, report, {", ".join(f"sum({src}) AS {dst}" for dst, src in _TOTAL_COLS)} FROM bundle GROUP BY ledger_id, report)
+SELECT t.ledger_id, t.report,
+  coalesce(r.currency, '{config.DEFAULT_CURRENCY}') AS currency,
+  CASE WHEN r.ledger_id IS NULL THEN {config.default_eur_rate(config.DEFAULT_CURRENCY)} ELSE r.eur_rate END AS eur_rate,
+  {", ".join(f"CAST({dst} AS DOUBLE) / (CASE WHEN r.ledger_id IS NULL THEN {config.default_eur_rate(config.DEFAULT_CURRENCY)} ELSE r.eur_rate END) AS {dst}_eur" for dst, _ in _TOTAL_COLS)}
+FROM t LEFT JOIN resolved r USING (ledger_id)"""
+
 _ONE_LOCAL, _ONE_EUR = _summary_cells(str(config.default_eur_rate(config.DEFAULT_CURRENCY)))
 
 AGING_SUMMARY_SQL = f"""WITH {_BUNDLE_CTE},
@@ -485,6 +514,15 @@ BY_QUERY = {
     "prepayment_aging": PREPAYMENT_AGING_SQL,
     "debit_balances": DEBIT_BALANCES_SQL,
     "report_bundle": REPORT_BUNDLE_SQL,
+    "filter_account_set": FILTER_ACCOUNT_SET_SQL,
+    "filter_account": FILTER_ACCOUNT_SQL,
+    "aging_pivot": AGING_PIVOT_SQL,
+    "dense_buckets": DENSE_BUCKETS_SQL,
+    "total_balance": TOTAL_BALANCE_SQL,
+    "filter_positive_total": FILTER_POSITIVE_TOTAL_SQL,
+    "convert_to_eur": CONVERT_TO_EUR_SQL,
+    "round_thousands": ROUND_THOUSANDS_SQL,
+    "unit_rows": UNIT_ROWS_SQL,
     "sort_by_balance": SORT_BY_BALANCE_SQL,
     "report_totals": REPORT_TOTALS_SQL,
     "format_amounts": FORMAT_AMOUNTS_SQL,
