@@ -6,6 +6,7 @@ whole-stage-codegen span next to the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -38,14 +39,23 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), SURROUNDING_SPACE, "")
 
 
+# Patterns made only of fixed-width numeric fields and literal separators.
+_FIXED_WIDTH = re.compile(r"(yyyy|MM|dd|HH|mm|ss|[^A-Za-z'])+")
+
+
 def parse_timestamp(c: Column | str, formats: Iterable[str] = config.DATE_FORMATS) -> Column:
     """The first format that matches the whole text as a real date and time, else null.
 
     ``try_to_timestamp`` matches the whole text and rejects impossible calendar dates and
-    serial numbers; the result is the wall-clock time without a time zone.
+    serial numbers; the result is the wall-clock time without a time zone. A fixed-width
+    format is only tried on text of its exact length, which skips failing parse attempts.
     """
     c = _col(c)
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
+    parsed = [
+        F.when(F.length(c) == len(fmt), F.try_to_timestamp(c, F.lit(fmt)))
+        if _FIXED_WIDTH.fullmatch(fmt) else F.try_to_timestamp(c, F.lit(fmt))
+        for fmt in formats
+    ]
     value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
     return value.cast("timestamp_ntz")
 
@@ -79,4 +89,9 @@ def normalize_account(c: Column | str) -> Column:
     """Float-like or zero-padded account numbers become their integer digits; other text stays."""
     c = _col(c)
     digits = F.regexp_extract(c, ACCOUNT_DIGITS, 1)
-    return F.when(c.rlike(NUMERIC_ACCOUNT), F.when(digits == "", F.lit("0")).otherwise(digits)).otherwise(c)
+    return (
+        # Fast path: accounts already in their normal form need no regular expression.
+        F.when(c.isin(*config.REPORT_ACCOUNTS), c)
+        .when(c.rlike(NUMERIC_ACCOUNT), F.when(digits == "", F.lit("0")).otherwise(digits))
+        .otherwise(c)
+    )
