@@ -9,12 +9,22 @@ batch is skipped, so a re-delivered export is not decoded twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.session import path_exists
 from duebook.sources import tables, xlsx
 
 
+# Fixed schema of Spark's binary-file source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
 def stored_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of a stored-workbook table (file_path, modified_at, content) as a stream."""
@@ -26,8 +36,8 @@ def stored_file_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
 
 def xlsx_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of .xlsx files as a stream of (file_path, modified_at, content)."""
-    df = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-          .option("recursiveFileLookup", "true").load(folder))
+    df = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+          .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder))
     return df.selectExpr("path AS file_path", "modificationTime AS modified_at", "content")
 
 
