@@ -26,15 +26,15 @@ def positions(
     """Add ``out``: 1 + the number of rows of the same group ordered before the row.
 
     ``order`` should break every tie within a group so the result is deterministic.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``. Runs one job to sample the
-    range bounds and one to checkpoint the tagged rows.
+    Without ``partitions`` the range shuffle uses the session's shuffle partitions and AQE
+    may merge small neighbouring ranges (still correct: partition ids are read after the
+    rows are checkpointed). Runs one job to sample the range bounds and one to checkpoint
+    the tagged rows.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_key = [F.col(g) for g in group] + order_cols
-    ranged = df.repartitionByRange(partitions, *sort_key).sortWithinPartitions(*sort_key)
+    ranged = (df.repartitionByRange(*sort_key) if partitions is None
+              else df.repartitionByRange(partitions, *sort_key)).sortWithinPartitions(*sort_key)
     # Checkpointed so the run counts and the join read the very same partitioning, whatever
     # AQE decides for each reader of the range shuffle.
     tagged = (
