@@ -118,3 +118,24 @@ def test_format_amounts(spark):
     )
     r = reports.format_amounts(df).first()
     assert [r[c] for c in MONEY] == ["-1,234,567.50", "0.00", "500.00", "0.00", "0.02", "1,234.50"]
+
+
+def test_debit_report_drops_exact_zero_total(spark):
+    # Three payables rows in three buckets summing to exactly zero (made-up values).
+    rows = [(9, 1, "2001", "Fir", "31210100", "2024-06-30", "2024-06-01", "0.10"),
+            (9, 2, "2001", "Fir", "31210100", "2024-06-30", "2024-04-15", "0.20"),
+            (9, 3, "2001", "Fir", "31210100", "2024-06-30", "2024-07-15", "-0.30")]
+    from ledger_rows import RAW_SCHEMA
+
+    aged = aging.attach_as_of(clean.ledger_clean(spark.createDataFrame(rows, RAW_SCHEMA)))
+    assert reports.debit_balances(aged).count() == 0
+    ap = reports.ap_aging(aged).first()
+    assert (float(ap.not_due), float(ap.days_1_30), float(ap.days_61_90), float(ap.total_balance)) == (-0.3, 0.1, 0.2, 0.0)
+
+
+def test_summary_of_empty_ledger_has_no_rows(spark):
+    raw = golden_raw(spark).where("gl_account = '40000000'")
+    rows = reports.report_rows(aging.attach_as_of(clean.ledger_clean(raw)))
+    out = summary.aging_summary(rows, 1)
+    assert out.count() == 0
+    assert out.columns == ["report", "basis", "unit", "total", *MONEY[:-1]]
