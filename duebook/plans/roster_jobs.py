@@ -7,6 +7,7 @@ snapshot being read) under the shared work folder unless a snapshot root is give
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,10 @@ def _today() -> dt.date:
 
 
 def save_snapshot(df: DataFrame, snapshot_root: str, label: str) -> DataFrame:
-    """Write a roster as a new snapshot folder and return it read back."""
-    path = f"{snapshot_root.rstrip('/')}/snapshot={label}"
+    """Write a roster as a new snapshot folder (never over an existing one) and return it
+    read back. The folder name carries the label, the save time and a unique suffix."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    path = f"{snapshot_root.rstrip('/')}/snapshot={label}-{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(tables.ROSTER).parquet(path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators import aging, clean, reports
+from duebook.operators import aging, audits, clean, reports
 from duebook.sources import sinks, tables
 
 
@@ -55,12 +55,7 @@ def _refresh_reports(batch: DataFrame, batch_id: int, cleaned_root: str, reports
     affected = stored.join(F.broadcast(touched.withColumnRenamed("ledger_id", "ledger_id_part")),
                            "ledger_id_part", "left_semi").drop("ledger_id_part")
     bundle = reports.report_bundle(aging.attach_as_of(affected.drop("loaded_at")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        bundle.write.mode("overwrite").partitionBy("ledger_id").parquet(reports_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _dynamic_overwrite(bundle, reports_path)
 
 
 def start_report_refresh(items: DataFrame, cleaned_root: str, reports_path: str, checkpoint: str,
@@ -79,6 +74,46 @@ def start_report_refresh(items: DataFrame, cleaned_root: str, reports_path: str,
     return writer.start()
 
 
+def _dynamic_overwrite(df: DataFrame, path: str) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy("ledger_id").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def _refresh_late_lines(batch: DataFrame, batch_id: int, loads_root: str, table_path: str,
+                        lateness_hours: int) -> None:
+    spark = batch.sparkSession
+    (batch.select("ledger_id", "loaded_at", F.col("ledger_id").alias("ledger_id_part"))
+     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{loads_root}/batch={batch_id}"))
+    touched = batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct()
+    loads = spark.read.parquet(loads_root).join(F.broadcast(touched), "ledger_id_part", "left_semi")
+    _dynamic_overwrite(audits.late_line_audit(loads.select("ledger_id", "loaded_at"), lateness_hours), table_path)
+
+
+def start_late_line_audit(items: DataFrame, loads_root: str, table_path: str, checkpoint: str,
+                          lateness_hours: int = 24, available_now: bool = True) -> StreamingQuery:
+    """Keep the per-ledger late-line counts current as line items land.
+
+    A row landing before a ledger's earliest row so far moves that ledger's first load
+    time, so counts cannot be updated by addition alone: each micro-batch stores its load
+    times (overwritten if replayed) and recomputes the ledgers it touched. No row is ever
+    discarded for being late.
+    """
+    writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, i: _refresh_late_lines(df, i, loads_root, table_path, lateness_hours)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_late_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select("ledger_id", "lines", "late_lines", "first_loaded_at", "last_loaded_at")
+
+
 def read_cleaned_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(
         "ledger_id", "row_no", "supplier", "vendor_name", "gl_account", "posting_date",

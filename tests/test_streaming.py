@@ -70,3 +70,17 @@ def test_access_stream_equals_batch(spark, small_dir, scratch):
     want = access.access_audit(tables.read_table(spark, small_dir, "access_requests"), roster).drop("requested_at")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_line_stream_equals_batch(spark, small_dir, scratch):
+    from duebook.operators import audits
+
+    parts = _split(spark, small_dir, "ap_line_items", os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    for i in (3, 1, 0, 2):
+        _land(parts[i], landing, i)
+        stream = ledger_stream.line_item_stream(spark, landing)
+        ledger_stream.start_late_line_audit(stream, f"{scratch}/loads", f"{scratch}/late", f"{scratch}/ck").awaitTermination()
+    got = ledger_stream.read_late_lines(spark, f"{scratch}/late")
+    want = audits.late_line_audit(tables.read_table(spark, small_dir, "ap_line_items"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
