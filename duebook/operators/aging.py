@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook import config
 from duebook.functions import aging as fn
-from duebook.session import bounded_broadcast
+from duebook.session import BROADCAST_MAX_ROWS, bounded_broadcast, fits_broadcast
 
 LEDGER = ("ledger_id",)
 
@@ -40,6 +41,29 @@ def attach_as_of(clean: DataFrame, ledger: Sequence[str] = LEDGER, as_of: DataFr
     ).withColumn("aging_bucket", fn.aging_bucket("payment_date", "days", "as_of"))
 
 
+def aged_for_reports(clean: DataFrame, ledger: Sequence[str] = LEDGER,
+                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The aged ledger as the reports need it: report-account rows with bucket and amount.
+
+    When the per-ledger as-of table fits the broadcast bound this is ``attach_as_of`` on the
+    report-account rows (no shuffle of line items). Otherwise the rows are first summed per
+    (ledger, supplier, vendor name, account, payment date) with map-side combining, since a
+    row's bucket depends only on its payment date and its ledger's as-of date; only those
+    sums are shuffled to meet the as-of table. Report totals are the same either way.
+    """
+    as_of = as_of_date(clean, ledger).checkpoint(eager=True)
+    scoped = clean.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
+    keys = [*ledger, "supplier", "vendor_name", "gl_account", "payment_date"]
+    if fits_broadcast(as_of, max_broadcast_rows):
+        joined = scoped.select(*keys, "amount").join(F.broadcast(as_of), list(ledger), "left")
+    else:
+        summed = scoped.groupBy(*keys).agg(F.sum("amount").alias("amount"))
+        joined = summed.join(as_of, list(ledger), "left")
+    return joined.select(
+        *keys, "amount", "as_of", fn.days_overdue("payment_date", "as_of").alias("days"),
+    ).withColumn("aging_bucket", fn.aging_bucket("payment_date", "days", "as_of"))
+
+
 def days_overdue(aged: DataFrame, keys: Sequence[str] = ("ledger_id", "row_no")) -> DataFrame:
     return aged.select(*keys, "days")
 

@@ -31,6 +31,12 @@ def aged(spark: SparkSession, data_dir: str) -> DataFrame:
     return aging.attach_as_of(cleaned(spark, data_dir))
 
 
+def report_aged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report-account rows aged for the reports (pre-aggregated when the as-of table is
+    too large to broadcast)."""
+    return aging.aged_for_reports(cleaned(spark, data_dir))
+
+
 def _today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
@@ -98,17 +104,17 @@ def attach_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ap_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger and vendor line, payables and prepayments netted, by overdue bucket."""
-    return reports.ap_aging(aged(spark, data_dir))
+    return reports.ap_aging(report_aged(spark, data_dir))
 
 
 def prepayment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger and vendor line, the aging of the prepayment account alone."""
-    return reports.prepayment_aging(aged(spark, data_dir))
+    return reports.prepayment_aging(report_aged(spark, data_dir))
 
 
 def debit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger, vendor lines with a positive payables balance."""
-    return reports.debit_balances(aged(spark, data_dir))
+    return reports.debit_balances(report_aged(spark, data_dir))
 
 
 def filter_account_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def filter_account(spark: SparkSession, data_dir: str, account: str = config.PAY
 
 def aging_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger and vendor line on the report accounts, the five bucket sums."""
-    return reports.aging_pivot(reports.filter_account_set(aged(spark, data_dir)))
+    return reports.aging_pivot(reports.filter_account_set(report_aged(spark, data_dir)))
 
 
 def dense_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +145,13 @@ def total_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payables-account vendor lines kept only when their exact total is positive."""
-    payables = reports.aging_report(aged(spark, data_dir), (config.PAYABLES_ACCOUNT,))
+    payables = reports.aging_report(report_aged(spark, data_dir), (config.PAYABLES_ACCOUNT,))
     return reports.filter_positive_total(payables)
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three reports of every ledger, labelled and positioned."""
-    return reports.report_bundle(aged(spark, data_dir))
+    return reports.report_bundle(report_aged(spark, data_dir))
 
 
 def sort_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +161,12 @@ def sort_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact column totals of each report per ledger."""
-    return reports.report_totals(reports.report_rows(aged(spark, data_dir)))
+    return reports.report_totals(reports.report_rows(report_aged(spark, data_dir)))
 
 
 def format_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows with money as formatted text."""
-    return reports.format_amounts(reports.report_rows(aged(spark, data_dir)))
+    return reports.format_amounts(reports.report_rows(report_aged(spark, data_dir)))
 
 
 def debit_balance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +177,7 @@ def debit_balance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_overdue_vendors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per ledger, the k vendor lines owing the most beyond 90 days."""
-    return reports.top_overdue_vendors(reports.ap_aging(aged(spark, data_dir)), k)
+    return reports.top_overdue_vendors(reports.ap_aging(report_aged(spark, data_dir)), k)
 
 
 # -- summaries ----------------------------------------------------------------------------
@@ -186,17 +192,17 @@ def resolve_eur_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_to_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact report totals per ledger converted to EUR at each upload's rate, unrounded."""
-    return summary.report_totals_in_eur(reports.report_rows(aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
+    return summary.report_totals_in_eur(reports.report_rows(report_aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
 
 
 def round_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals per ledger in thousands of local currency, each cell rounded half to even."""
-    return summary.report_totals_in_thousands(reports.report_rows(aged(spark, data_dir)))
+    return summary.report_totals_in_thousands(reports.report_rows(report_aged(spark, data_dir)))
 
 
 def unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger's report totals as a local-currency row and a EUR row, in thousands."""
-    return summary.ledger_summaries(reports.report_rows(aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
+    return summary.ledger_summaries(reports.report_rows(report_aged(spark, data_dir)), resolve_eur_rate(spark, data_dir))
 
 
 def aging_summary(spark: SparkSession, data_dir: str, ledger_id: int | None = None,
@@ -206,7 +212,7 @@ def aging_summary(spark: SparkSession, data_dir: str, ledger_id: int | None = No
     if ledger_id is None:
         ledger_id = raw.agg(F.min("ledger_id")).first()[0]
     one = raw.where(F.col("ledger_id") == F.lit(ledger_id))
-    rows = reports.report_rows(aging.attach_as_of(clean.ledger_clean(one)))
+    rows = reports.report_rows(aging.aged_for_reports(clean.ledger_clean(one)))
     return summary.aging_summary(rows, ledger_id, currency, eur_rate)
 
 
@@ -216,7 +222,7 @@ def ledger_aging_summaries(spark: SparkSession, data_dir: str, run_date: dt.date
     beside the reports of the run date."""
     run_date = run_date or _today()
     out_root = out_root or scratch_path(spark, "aging-runs")
-    rows = store(reports.report_rows(aged(spark, data_dir)), "report-rows")
+    rows = store(reports.report_rows(report_aged(spark, data_dir)), "report-rows")
     rates = resolve_eur_rate(spark, data_dir)
     sinks.write_summaries(summary.ledger_summaries(rows, rates), out_root, run_date)
     return sinks.read_summaries(spark, out_root, run_date)
@@ -229,7 +235,7 @@ def ledger_aging_reports(spark: SparkSession, data_dir: str, run_date: dt.date |
     run_date = run_date or _today()
     out_root = out_root or scratch_path(spark, "aging-runs")
     clean_stored = store(cleaned(spark, data_dir), "clean-ledger")
-    bundle = reports.report_bundle(aging.attach_as_of(clean_stored))
+    bundle = reports.report_bundle(aging.aged_for_reports(clean_stored))
     sinks.write_reports(bundle, out_root, run_date)
     return sinks.read_run(spark, out_root, run_date).drop("run_stamp")
 
@@ -311,10 +317,9 @@ def aging_backfill_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company code, each upload's AP aging total and its change from the one before."""
-    a = aged(spark, data_dir)
     return history.aging_history(
-        reports.report_totals(reports.report_rows(a)),
-        aging.as_of_date(a),
+        reports.report_totals(reports.report_rows(report_aged(spark, data_dir))),
+        aging.as_of_date(cleaned(spark, data_dir)),
         tables.read_table(spark, data_dir, "ap_uploads"),
     )
 
@@ -322,7 +327,7 @@ def aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_company_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AP aging report of each company code's latest upload."""
     return history.current_company_aging(
-        tables.read_table(spark, data_dir, "ap_uploads"), reports.ap_aging(aged(spark, data_dir))
+        tables.read_table(spark, data_dir, "ap_uploads"), reports.ap_aging(report_aged(spark, data_dir))
     )
 
 

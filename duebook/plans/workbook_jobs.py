@@ -42,7 +42,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_reports(decoded: DataFrame) -> DataFrame:
     """The three reports of every file, positioned within file and report."""
     cleaned = clean.ledger_clean(decoded, keys=("file_path", "row_number"))
-    aged = aging.attach_as_of(cleaned, ledger=FILE)
+    aged = aging.aged_for_reports(cleaned, ledger=FILE)
     return reports.report_bundle(aged, ledger=FILE)
 
 

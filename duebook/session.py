@@ -61,14 +61,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (counting stops past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned unmarked, so the join falls back to a shuffle
     join (and AQE may still pick a broadcast at run time if the side turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

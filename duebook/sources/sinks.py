@@ -73,7 +73,7 @@ def read_summaries(spark: SparkSession, out_root: str, run_date: dt.date) -> Dat
 
 def _bundle_of(items: DataFrame) -> DataFrame:
     raw = items.select("ledger_id", "row_no", *config.AGING_COLUMNS)
-    return reports.report_bundle(aging.attach_as_of(clean.ledger_clean(raw)))
+    return reports.report_bundle(aging.aged_for_reports(clean.ledger_clean(raw)))
 
 
 def upsert_ledgers(spark: SparkSession, items: DataFrame, cutoff, table_path: str) -> DataFrame:

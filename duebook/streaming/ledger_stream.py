@@ -54,7 +54,7 @@ def _refresh_reports(batch: DataFrame, batch_id: int, cleaned_root: str, reports
     stored = spark.read.parquet(cleaned_root).drop("batch")
     affected = stored.join(F.broadcast(touched.withColumnRenamed("ledger_id", "ledger_id_part")),
                            "ledger_id_part", "left_semi").drop("ledger_id_part")
-    bundle = reports.report_bundle(aging.attach_as_of(affected.drop("loaded_at")))
+    bundle = reports.report_bundle(aging.aged_for_reports(affected.drop("loaded_at")))
     _dynamic_overwrite(bundle, reports_path)
 
 

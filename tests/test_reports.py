@@ -139,3 +139,15 @@ def test_summary_of_empty_ledger_has_no_rows(spark):
     out = summary.aging_summary(rows, 1)
     assert out.count() == 0
     assert out.columns == ["report", "basis", "unit", "total", *MONEY[:-1]]
+
+
+def test_pre_aggregated_path_gives_same_reports(spark, small_dir):
+    from duebook.plans import ledger_jobs
+
+    cleaned = ledger_jobs.cleaned(spark, small_dir)
+    broadcast = reports.report_bundle(aging.aged_for_reports(cleaned))
+    summed = reports.report_bundle(aging.aged_for_reports(cleaned, max_broadcast_rows=0))
+    assert broadcast.exceptAll(summed).count() == 0 and summed.exceptAll(broadcast).count() == 0
+    plan = aging.aged_for_reports(cleaned, max_broadcast_rows=0)._jdf.queryExecution().optimizedPlan().toString()
+    # The line items are summed per payment date before they meet the as-of table.
+    assert plan.index("Join") < plan.index("Aggregate [ledger_id")
