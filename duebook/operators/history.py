@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook import config
-from duebook.functions.aging import MICROS_PER_DAY
 from duebook.session import bounded_broadcast
 
 # Rank accuracy of the quantile sketch: error at most 1/QUANTILE_ACCURACY of the count.

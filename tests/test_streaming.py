@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from duebook.operators import access, aging, clean, reports
+from duebook.operators import access
 from duebook.plans import ledger_jobs
 from duebook.sources import tables
 from duebook.streaming import access_stream, ledger_stream
