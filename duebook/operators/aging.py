@@ -1,8 +1,9 @@
 """As-of date per ledger and the aged ledger.
 
 The as-of date is an aggregate over all rows of a ledger, taken before any account
-filter. It is one row per ledger, checked for size and broadcast to the line items, so the
-large side is never shuffled for the lookup.
+filter. It is one row per ledger, checkpointed, and broadcast to the line items after a
+size check, so the large side is not shuffled for the lookup. Beyond the bound, per-row
+outputs use a shuffle join (AQE splits a hot ledger) and the reports pre-aggregate first.
 """
 
 from __future__ import annotations
