@@ -54,14 +54,26 @@ def aged_for_reports(clean: DataFrame, ledger: Sequence[str] = LEDGER,
     """
     as_of = as_of_date(clean, ledger).checkpoint(eager=True)
     scoped = clean.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
-    keys = [*ledger, "supplier", "vendor_name", "gl_account", "payment_date"]
     if fits_broadcast(as_of, max_broadcast_rows):
-        joined = scoped.select(*keys, "amount").join(F.broadcast(as_of), list(ledger), "left")
-    else:
-        summed = scoped.groupBy(*keys).agg(F.sum("amount").alias("amount"))
-        joined = summed.join(as_of, list(ledger), "left")
+        return age_amounts(scoped.select(*due_keys(ledger), "amount"), F.broadcast(as_of), ledger)
+    return age_amounts(sum_by_due_date(scoped, ledger), as_of, ledger)
+
+
+def due_keys(ledger: Sequence[str] = LEDGER) -> list[str]:
+    """The columns that fix a report row's vendor line, account and bucket."""
+    return [*ledger, "supplier", "vendor_name", "gl_account", "payment_date"]
+
+
+def sum_by_due_date(rows: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Amounts summed per (ledger, supplier, vendor name, account, payment date)."""
+    return rows.groupBy(*due_keys(ledger)).agg(F.sum("amount").alias("amount"))
+
+
+def age_amounts(amounts: DataFrame, as_of: DataFrame, ledger: Sequence[str] = LEDGER) -> DataFrame:
+    """Attach the as-of date, days overdue and bucket to amounts keyed by ``due_keys``."""
+    joined = amounts.join(as_of, list(ledger), "left")
     return joined.select(
-        *keys, "amount", "as_of", fn.days_overdue("payment_date", "as_of").alias("days"),
+        *due_keys(ledger), "amount", "as_of", fn.days_overdue("payment_date", "as_of").alias("days"),
     ).withColumn("aging_bucket", fn.aging_bucket("payment_date", "days", "as_of"))
 
 

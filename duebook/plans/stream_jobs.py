@@ -31,7 +31,7 @@ def ledger_stream_aging(spark: SparkSession, data_dir: str, out_root: str | None
     """Keep every ledger's three reports current as line items arrive."""
     out_root = out_root or scratch_path(spark, "ledger-reports-stream")
     items = ledger_stream.line_item_stream(spark, data_dir, _glob("ap_line_items"))
-    q = ledger_stream.start_report_refresh(items, f"{out_root}/cleaned", f"{out_root}/reports",
+    q = ledger_stream.start_report_refresh(items, f"{out_root}/state", f"{out_root}/reports",
                                            f"{out_root}/_checkpoint")
     q.awaitTermination()
     return ledger_stream.read_reports(spark, f"{out_root}/reports")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duebook import config
 from duebook.operators import aging, audits, clean, reports
+from duebook.session import bounded_broadcast
 from duebook.sources import sinks, tables
 
 
@@ -42,33 +44,41 @@ def start_ingest(items: DataFrame, table_path: str, checkpoint: str, available_n
     return writer.start()
 
 
-def _refresh_reports(batch: DataFrame, batch_id: int, cleaned_root: str, reports_path: str) -> None:
+def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_path: str) -> None:
     spark = batch.sparkSession
-    # 1. Keep this batch's cleaned rows; a replay of the batch overwrites the same folder.
-    (cleaned_stream(batch).withColumn("ledger_id_part", F.col("ledger_id"))
-     .write.mode("overwrite").partitionBy("ledger_id_part")
-     .parquet(f"{cleaned_root}/batch={batch_id}"))
-    # 2. Re-age every ledger that received rows, over all its rows so far, and replace its
-    #    reports; a later posting date moves the as-of date of the whole ledger.
-    touched = batch.select("ledger_id").distinct()
-    stored = spark.read.parquet(cleaned_root).drop("batch")
-    affected = stored.join(F.broadcast(touched.withColumnRenamed("ledger_id", "ledger_id_part")),
-                           "ledger_id_part", "left_semi").drop("ledger_id_part")
-    bundle = reports.report_bundle(aging.aged_for_reports(affected.drop("loaded_at")))
+    cleaned = cleaned_stream(batch)
+    part = F.col("ledger_id").alias("ledger_id_part")
+    # 1. Keep this batch's partial state, overwritten if the batch is replayed: amounts summed
+    #    per vendor line, account and payment date (all a report needs), and each ledger's
+    #    latest posting date over all its rows.
+    scoped = cleaned.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
+    (aging.sum_by_due_date(scoped).select("*", part)
+     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{state_root}/sums/batch={batch_id}"))
+    (aging.as_of_date(cleaned).select("*", part)
+     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{state_root}/as_of/batch={batch_id}"))
+    # 2. For every ledger this batch touched, merge the partial state of all batches and
+    #    rebuild its reports; a later posting date moves the as-of date of the whole ledger.
+    touched = F.broadcast(batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct())
+    sums = (spark.read.parquet(f"{state_root}/sums").join(touched, "ledger_id_part", "left_semi")
+            .groupBy(*aging.due_keys()).agg(F.sum("amount").alias("amount")))
+    as_of = (spark.read.parquet(f"{state_root}/as_of").join(touched, "ledger_id_part", "left_semi")
+             .groupBy("ledger_id").agg(F.max("as_of").alias("as_of")))
+    bundle = reports.report_bundle(aging.age_amounts(sums, bounded_broadcast(as_of)))
     _dynamic_overwrite(bundle, reports_path)
 
 
-def start_report_refresh(items: DataFrame, cleaned_root: str, reports_path: str, checkpoint: str,
+def start_report_refresh(items: DataFrame, state_root: str, reports_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep a report table (partitioned by ledger) current as line items arrive.
 
-    Each micro-batch stores its cleaned rows, then recomputes and replaces the reports of
-    the ledgers it touched. No row is dropped for being late: a late row simply triggers a
-    refresh of its ledger.
+    Each micro-batch stores its partial sums, then rebuilds and replaces the reports of the
+    ledgers it touched from the merged sums. The work per batch grows with the number of
+    distinct (vendor line, account, payment date) keys of those ledgers, not with their row
+    count. No row is dropped for being late: a late row simply refreshes its ledger.
     """
     writer = (
         items.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, i: _refresh_reports(df, i, cleaned_root, reports_path))
+        .foreachBatch(lambda df, i: _refresh_reports(df, i, state_root, reports_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

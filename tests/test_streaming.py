@@ -52,7 +52,7 @@ def test_report_refresh_equals_batch(spark, small_dir, scratch):
     for i, p in enumerate(parts):
         _land(p, landing, i)
         stream = ledger_stream.line_item_stream(spark, landing, max_files_per_trigger=1)
-        ledger_stream.start_report_refresh(stream, f"{scratch}/clean", f"{scratch}/reports", f"{scratch}/ck").awaitTermination()
+        ledger_stream.start_report_refresh(stream, f"{scratch}/state", f"{scratch}/reports", f"{scratch}/ck").awaitTermination()
     got = ledger_stream.read_reports(spark, f"{scratch}/reports")
     want = ledger_jobs.report_bundle(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
