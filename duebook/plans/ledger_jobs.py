@@ -222,7 +222,7 @@ def ledger_aging_summaries(spark: SparkSession, data_dir: str, run_date: dt.date
     beside the reports of the run date."""
     run_date = run_date or _today()
     out_root = out_root or scratch_path(spark, "aging-runs")
-    rows = store(reports.report_rows(report_aged(spark, data_dir)), "report-rows")
+    rows = reports.report_rows(report_aged(spark, data_dir))
     rates = resolve_eur_rate(spark, data_dir)
     sinks.write_summaries(summary.ledger_summaries(rows, rates), out_root, run_date)
     return sinks.read_summaries(spark, out_root, run_date)
