@@ -51,13 +51,25 @@ def parse_timestamp(c: Column | str, formats: Iterable[str] = config.DATE_FORMAT
     format is only tried on text of its exact length, which skips failing parse attempts.
     """
     c = _col(c)
-    parsed = [
-        F.when(F.length(c) == len(fmt), F.try_to_timestamp(c, F.lit(fmt)))
-        if _FIXED_WIDTH.fullmatch(fmt) else F.try_to_timestamp(c, F.lit(fmt))
-        for fmt in formats
-    ]
-    value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return value.cast("timestamp_ntz")
+    exact_cast = _session_zone_has_fixed_offset()
+    parsed = []
+    for fmt in formats:
+        valid = F.try_to_timestamp(c, F.lit(fmt))
+        # Under a zone with daylight-saving gaps the zoned parse would shift a wall-clock
+        # time inside a gap; there the validated text is parsed again without a zone.
+        value = valid.cast("timestamp_ntz") if exact_cast else F.when(valid.isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+        if _FIXED_WIDTH.fullmatch(fmt):
+            value = F.when(F.length(c) == len(fmt), value)
+        parsed.append(value)
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+
+
+def _session_zone_has_fixed_offset() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+    return zone in ("UTC", "GMT", "Z", "Etc/UTC", "Etc/GMT") or zone.startswith(("+", "-", "UTC+", "UTC-", "GMT+", "GMT-"))
 
 
 def coerce_amount(c: Column | str) -> Column:

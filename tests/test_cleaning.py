@@ -66,3 +66,14 @@ def test_days_and_buckets(spark):
     ).orderBy("i").collect()]
     assert buckets == ["Not Due", "1-30 Days", "1-30 Days", "1-30 Days", "31-60 Days", "61-90 Days",
                        "90+ Days", "Not Due", "90+ Days"]
+
+
+def test_parse_dates_keeps_wall_clock_in_any_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist in New York (clocks jump from 02:00 to 03:00).
+        out = _one_col(spark, ["2024-03-10 02:30:00", "2024-03-10", "2024-02-30"], fn.parse_timestamp)
+        assert out == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
