@@ -82,11 +82,10 @@ def insert_decisions(roster: DataFrame, submissions: DataFrame) -> DataFrame:
     # Among complete submissions of an address not yet on the roster, the earliest wins.
     fresh = complete.join(known, "email", "left_anti")
     winners = fresh.groupBy("email").agg(F.min("submission_id").alias("submission_id"))
-    max_seq = roster.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_max"))
+    # The largest roster seq is one number, read once and used as a literal.
+    max_seq = roster.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
     ranked = positions(winners, [], ["submission_id"], out="_k")
-    added = ranked.crossJoin(F.broadcast(max_seq)).select(
-        "submission_id", (F.col("_max") + F.col("_k")).cast("bigint").alias("seq")
-    )
+    added = ranked.select("submission_id", (F.lit(max_seq) + F.col("_k")).cast("bigint").alias("seq"))
     decided = subs.join(added, "submission_id", "left")
     outcome = F.when(incomplete, "incomplete").when(F.col("seq").isNotNull(), "added").otherwise("exists")
     return decided.select("submission_id", "email", "name", outcome.alias("outcome"), "seq")
