@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.session import bounded_broadcast
+
 
 def positions(
     df: DataFrame,
@@ -46,7 +48,9 @@ def positions(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = tagged.join(runs.drop("_n"), ["_part", *group], "inner")
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # One row per (partition, group) run: broadcast after a size check, so the ranked rows
+    # are not shuffled again; beyond the bound the join shuffles on (partition, group).
+    ranked = tagged.join(bounded_broadcast(runs), ["_part", *group], "inner")
     pos = (F.col("_idx") - F.col("_first") + F.col("_before") + F.lit(1)).cast("int")
     return ranked.withColumn(out, pos).drop("_part", "_idx", "_first", "_before")

@@ -71,3 +71,12 @@ def test_roster_seeded_only_when_absent(spark, scratch):
     assert [tuple(r) for r in seeded.collect()] == [(1, "root@example.com", "Administrator", "Admin", dt.date(2024, 1, 1))]
     kept = roster_jobs.load_or_seed(spark, path, admin_email="other@example.com", run_date=dt.date(2025, 1, 1))
     assert [r.email for r in kept.collect()] == ["root@example.com"]
+
+
+def test_scan_reads_catalog_tables(spark):
+    golden_raw(spark).createOrReplaceTempView("ledger_items_view")
+    raw = ledger_scan(spark, "ledger_items_view", fmt="table")
+    assert raw.count() == golden_raw(spark).count()
+    golden_raw(spark).drop("amount_local").createOrReplaceTempView("ledger_items_short")
+    with pytest.raises(MissingColumnError, match="amount_local"):
+        ledger_scan(spark, "ledger_items_short", fmt="table")
