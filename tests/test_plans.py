@@ -27,3 +27,8 @@ def test_scan_prunes_columns_and_pushes_ledger_filter(spark, small_dir):
 def test_as_of_is_broadcast(spark, small_dir):
     plan = _plan(ledger_jobs.ap_aging(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_ranking_joins_run_offsets_by_broadcast(spark, small_dir):
+    plan = _plan(ledger_jobs.report_bundle(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
