@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from duebook.operators import access, roster
 
 ROSTER = "seq bigint, email string, name string, role string, added_date date"
@@ -73,8 +75,9 @@ def _fold(initial, changes):
             for s, v in state.items()}
 
 
-def test_replay_matches_sequential_fold(spark):
-    rnd = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 11, 23])
+def test_replay_matches_sequential_fold(spark, seed):
+    rnd = random.Random(seed)
     initial = [(s, f"u{s}@example.com", f"User {s}", "User", D0) for s in range(1, 9)]
     changes = []
     for cid in range(1, 61):
