@@ -151,3 +151,20 @@ def test_pre_aggregated_path_gives_same_reports(spark, small_dir):
     plan = aging.aged_for_reports(cleaned, max_broadcast_rows=0)._jdf.queryExecution().optimizedPlan().toString()
     # The line items are summed per payment date before they meet the as-of table.
     assert plan.index("Join") < plan.index("Aggregate [ledger_id")
+
+
+def test_top_overdue_matches_plain_sort(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up report rows: one large ledger and one small one, with ties on the amount.
+    rows = [(1 if i < 900 else 2, f"S{i % 97}", f"V{i}", D(-rnd.randint(0, 50)), D(0)) for i in range(1000)]
+    ap = spark.createDataFrame(rows, "ledger_id bigint, supplier string, vendor_name string, "
+                                     "days_90_plus decimal(30,4), total_balance decimal(30,4)")
+    got = [(r.ledger_id, r.rank, r.supplier, r.vendor_name)
+           for r in reports.top_overdue_vendors(ap, k=7, salt_buckets=16).orderBy("ledger_id", "rank").collect()]
+    want = []
+    for ledger in (1, 2):
+        owed = sorted((r for r in rows if r[0] == ledger and r[3] < 0), key=lambda r: (r[3], r[1], r[2]))[:7]
+        want += [(ledger, i + 1, r[1], r[2]) for i, r in enumerate(owed)]
+    assert got == want
