@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.words import PUNCTUATION, Words, mix, slices, words_of
-from duebook.session import bounded_broadcast, ship_package
+from duebook.session import bounded_broadcast, ship_package, store
 
 # Token counts are kept in so many slots, so that the model has one size on any corpus.
 SLOTS = 1 << 20
@@ -55,13 +55,14 @@ class Model:
         return np.where(np.abs(one) >= np.abs(two), one, two) - WORD_COST
 
 
-def fit_log_odds(toxic: np.ndarray, clean: np.ndarray, prior: float = 10_000.0, margin: float = 1.0) -> np.ndarray:
-    """Log-odds of each slot, shrunk towards zero by ``margin`` standard errors."""
-    both = toxic + clean
-    expected = prior * (both + 0.5) / (both + 0.5).sum()
-    a, b = toxic + expected, clean + expected
-    odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    return np.sign(odds) * np.maximum(0, np.abs(odds) - margin * np.sqrt(1 / a + 1 / b))
+def log_odds(counts: DataFrame, prior: float = 10_000.0, margin: float = 1.0) -> DataFrame:
+    """Add ``score`` to texts per slot (toxic, clean): log-odds less ``margin`` standard errors."""
+    toxic, clean = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    expected = prior * (F.col("toxic") + F.col("clean") + 0.5) / (toxic + clean + 0.5 * SLOTS)
+    a, b = F.col("toxic") + expected, F.col("clean") + expected
+    odds = F.log(a / (toxic + prior - a)) - F.log(b / (clean + prior - b))
+    sure = F.signum(odds) * F.greatest(F.lit(0.0), F.abs(odds) - margin * F.sqrt(1 / a + 1 / b))
+    return counts.withColumn("score", sure if toxic and clean else F.lit(0.0))
 
 
 def segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
@@ -124,11 +125,15 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     share = min(1.0, LABELLED_ROWS / max(1, rows.count()))
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40)))
-    counts = rows.mapInArrow(_count_tokens, "slot long, toxic long, clean long").groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()
-    toxic, clean = np.zeros(SLOTS), np.zeros(SLOTS)
-    toxic[counts["slot"]], clean[counts["slot"]] = counts["toxic"], counts["clean"]
-    model = Model(fit_log_odds(toxic, clean).astype(np.float32) if toxic.any() and clean.any() else np.zeros(SLOTS, np.float32))
-    model.decay = _decay(model.scores - WORD_COST, clean + 1e-9)
+    counts = rows.mapInArrow(_count_tokens, "slot long, toxic long, clean long").groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    scored = store(log_odds(store(counts, "token-counts")), "token-scores")
+    # Most slots score 0, so few rows come to the driver.
+    telling = scored.where("score != 0").select(F.col("slot").cast("int"), F.col("score").cast("float")).toPandas()
+    model = Model(np.zeros(SLOTS, dtype=np.float32))
+    model.scores[telling["slot"]] = telling["score"]
+    usual = scored.groupBy(F.round("score", 2).alias("score")).agg(F.sum("clean").alias("texts")).toPandas()
+    if len(usual):
+        model.decay = _decay(usual["score"].to_numpy(dtype=float) - WORD_COST, usual["texts"].to_numpy(dtype=float) + 1e-9)
 
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
