@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.graph import components
@@ -172,19 +172,39 @@ class SignatureTree:
         return out
 
 
-def _profiles(docs: DataFrame, words: int, percent: int, common, with_keys: bool = True) -> DataFrame:
+def _set_digest(s: np.ndarray) -> bytes:
+    return np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)]).tobytes()
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    first = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(first, pa.array(np.concatenate(values).view(np.int64)))
+
+
+def _profiles(docs: DataFrame, words: int, percent: int, common) -> DataFrame:
+    """Per document its size, a digest of its set, its keys, and documents that it is tied to.
+
+    Documents that stand near each other and share a key are tied at once, and only the first
+    passes the key on. So a key that very many documents share makes few rows.
+    """
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = common.value if common else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        for batch in slices(batches):
+        for batch in slices(batches, 2000):
             sets = shingle_sets(batch.column(1), words)
-            digest = [np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)]).tobytes() for s in sets]
-            keys = [candidate_keys(s, percent, hashes, counts) if with_keys else s for s in sets]
-            first = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = pa.array(np.concatenate(keys).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest, pa.binary()),
-                                              pa.ListArray.from_arrays(first, flat)], ["id", "n", "digest", "keys"])
-
-    return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, n long, digest binary, keys array<long>")
+            ids = batch.column(0).fill_null(0).to_numpy()
+            keys = [candidate_keys(s, percent, *common.value) if known else s[:0] for s, known in zip(sets, batch.column(0).is_valid().to_pylist())]
+            owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            _, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            new = np.zeros(len(owner), dtype=bool)
+            new[first] = True
+            pairs = np.unique(np.stack([owner, owner[first][same]])[:, ~new], axis=1)
+            at = np.arange(1, len(keys))
+            keys = np.split(np.concatenate(keys)[new], np.searchsorted(owner[new], at))
+            ties = np.split(ids[pairs[1]], np.searchsorted(pairs[0], at))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_digest, sets), pa.binary()), _lists(keys), _lists(ties)],
+                                             ["id", "n", "digest", "keys", "ties"])
+
+    return docs.mapInArrow(profile, "id long, n long, digest binary, keys array<long>, ties array<long>")
 
 
 def _widespread(docs: DataFrame, words: int):
@@ -192,8 +212,12 @@ def _widespread(docs: DataFrame, words: int):
     spark = docs.sparkSession
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = (_profiles(sample, words, 0, None, with_keys=False).select(F.explode("keys").alias("shingle"))
-            .groupBy("shingle").agg(F.count("*").alias("c")).where(F.col("c") >= SAMPLE_COUNT)
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(batch.column(0), words)).view(np.int64))], ["shingle"])
+
+    seen = (sample.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("c")).where(F.col("c") >= SAMPLE_COUNT)
             .orderBy(F.desc("c"), "shingle").limit(WIDESPREAD).toPandas())
     hashes = seen["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -240,10 +264,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = profiles.where("id IS NOT NULL AND n > 0")
 
     first = sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = store(sized.select("id", "digest").join(first, "digest").where("id != first").select("id", "first").distinct(), "shingle-copies")
-    keyed = sized.join(bounded_broadcast(copies.select("id")), "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    least = keyed.groupBy("key").agg(F.min("id").alias("least"))
-    ties = keyed.join(least, "key").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    copies = store(sized.select("id", "digest").join(first, "digest").where("id != first").groupBy("id").agg(F.min("first").alias("first")), "shingle-copies")
+    keyed = profiles.select("id", F.explode("keys").alias("key"))
+    shared = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a != b")
+    ties = shared.unionByName(profiles.select(F.col("id").alias("a"), F.explode("ties").alias("b"))).distinct()
+    for end in ("a", "b"):  # equal sets are represented by their first document
+        ties = ties.join(bounded_broadcast(copies.select(F.col("id").alias(end), "first")), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
 
     clusters = components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     members = store(_split(clusters.join(sized.groupBy("id").agg(F.max("n").alias("n")), "id")), "clusters").withColumn("label", F.col("id"))
@@ -256,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = _join_trees(docs, split, every_tree, links, words, percent)
     groups = components(links) if not links.isEmpty() else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    named = profiles.select("id", "n").join(copies.groupBy("id").agg(F.min("first").alias("first")), "id", "left").withColumn("node", F.coalesce("first", "id"))
+    named = profiles.select("id", "n").join(copies, "id", "left").withColumn("node", F.coalesce("first", "id"))
     return named.join(groups, "node", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
 
 
