@@ -33,12 +33,12 @@ from duebook.llm.words import mix, shingle_sets, slices
 from duebook.session import bounded_broadcast, ship_package, store
 
 # Documents (and shingles) of one signature tree.
-TREE_DOCUMENTS = 4_000
-TREE_SHINGLES = 4_000_000
+TREE_DOCUMENTS = 1_500
+TREE_SHINGLES = 1_000_000
 # Documents of a split cluster that all of its trees share.
 SHARED_DOCUMENTS = 32
 # The sample on which widespread shingles are found, their least count there, and their number.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 60_000
 SAMPLE_COUNT = 4
 WIDESPREAD = 1 << 18
 _LEAF = 16
