@@ -39,8 +39,8 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), SURROUNDING_SPACE, "")
 
 
-# Patterns made only of fixed-width numeric fields and literal separators.
-_FIXED_WIDTH = re.compile(r"(yyyy|MM|dd|HH|mm|ss|[^A-Za-z'])+")
+# Patterns made only of fixed-width numeric fields and literal separators; brackets mark optional parts.
+_FIXED_WIDTH = re.compile(r"(yyyy|MM|dd|HH|mm|ss|[^A-Za-z'\[\]])+")
 
 
 def parse_timestamp(c: Column | str, formats: Iterable[str] = config.DATE_FORMATS) -> Column:

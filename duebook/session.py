@@ -10,8 +10,9 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast; larger sides use a shuffle join.
+# Bounds under which a lookup side is broadcast; larger sides use a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_TEXT_BYTES = 64 << 20
 
 
 def builder(app_name: str = "duebook", master: str | None = None) -> SparkSession.Builder:
@@ -62,12 +63,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (counting stops past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` holds at most ``max_rows`` rows and its text columns few enough bytes."""
+    text = [F.coalesce(F.octet_length(df[f.name]), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    size = sum(text, F.lit(0)).cast("long")
+    rows, text_bytes = df.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and text_bytes <= BROADCAST_MAX_TEXT_BYTES
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after checking that it is small (see :func:`fits_broadcast`).
 
     Beyond the bound the frame is returned unmarked, so the join falls back to a shuffle
     join (and AQE may still pick a broadcast at run time if the side turns out small).

@@ -37,7 +37,7 @@ def run_dir(out_root: str, run_date: dt.date, kind: str = "reports") -> str:
 
 def write_reports(bundle: DataFrame, out_root: str, run_date: dt.date, kind: str = "reports") -> None:
     """Write a run's reports partitioned by ``report``, replacing that run's directory whole."""
-    (bundle.write.mode("overwrite").partitionBy("report").parquet(run_dir(out_root, run_date, kind)))
+    (bundle.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report").parquet(run_dir(out_root, run_date, kind)))
 
 
 def read_run(spark: SparkSession, out_root: str, run_date: dt.date, kind: str = "reports",
@@ -54,7 +54,7 @@ def read_run(spark: SparkSession, out_root: str, run_date: dt.date, kind: str =
 
 def write_summaries(summaries: DataFrame, out_root: str, run_date: dt.date) -> None:
     """Write a run's summaries beside its reports, replacing that run's summaries whole."""
-    summaries.write.mode("overwrite").partitionBy("report").parquet(run_dir(out_root, run_date, "summaries"))
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("report").parquet(run_dir(out_root, run_date, "summaries"))
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -87,7 +87,7 @@ def upsert_ledgers(spark: SparkSession, items: DataFrame, cutoff, table_path: st
     """
     cut = F.lit(cutoff).cast("timestamp")
     initial = _bundle_of(items.where(F.col("loaded_at") < cut))
-    initial.write.mode("overwrite").partitionBy("ledger_id").parquet(table_path)
+    initial.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ledger_id").parquet(table_path)
     changed = items.where(F.col("loaded_at") >= cut).select("ledger_id").distinct()
     update_ledgers(spark, items, changed, table_path)
     return read_report_table(spark, table_path)
@@ -98,12 +98,7 @@ def update_ledgers(spark: SparkSession, items: DataFrame, changed: DataFrame, ta
     those ledgers' partitions of the stored table."""
     affected = items.join(changed, "ledger_id", "left_semi")
     fresh = _bundle_of(affected)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.mode("overwrite").partitionBy("ledger_id").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(table_path)
 
 
 def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -12,8 +12,9 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import iterparse
+from xml.etree.ElementTree import ParseError, iterparse
 
 import numpy as np
 import pandas as pd
@@ -238,22 +239,20 @@ def decode(content: bytes) -> tuple[str, list[str], Iterator[tuple[int, list[str
     return book.sheet_name, missing, data()
 
 
+# What a damaged or foreign file raises while it is opened, inflated or parsed.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ParseError, KeyError, IndexError, ValueError)
+
+
 def _decode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = list(ROW_SCHEMA.names)
     for pdf in batches:
         for path, content in zip(pdf["file_path"], pdf["content"]):
             try:
-                _, missing, data = decode(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ValueError):
+                rows = [[path, number, *values] for number, values in decode(bytes(content))[2]]
+            except UNREADABLE:  # listed by the checks; none of its rows count
                 continue
-            buf = []
-            for number, values in data:
-                buf.append([path, number, *values])
-                if len(buf) >= _OUT_ROWS:
-                    yield pd.DataFrame(buf, columns=names)
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=names)
+            for at in range(0, len(rows), _OUT_ROWS):
+                yield pd.DataFrame(rows[at : at + _OUT_ROWS], columns=names)
 
 
 def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -272,7 +271,7 @@ def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 count = sum(1 for _ in rows)
                 error = ("missing required column(s): " + ", ".join(missing)) if missing else None
                 out.append([path, sheet, count, missing, not missing, error])
-            except (zipfile.BadZipFile, KeyError, ValueError) as exc:
+            except UNREADABLE as exc:
                 out.append([path, None, None, list(HEADERS), False, f"unreadable workbook: {exc}"])
         yield pd.DataFrame(out, columns=names)
 

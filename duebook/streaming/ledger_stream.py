@@ -44,6 +44,11 @@ def start_ingest(items: DataFrame, table_path: str, checkpoint: str, available_n
     return writer.start()
 
 
+def _replace_batch(state: DataFrame, path: str) -> None:
+    """Write a batch's state; a replayed batch replaces what it wrote before."""
+    state.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ledger_id_part").parquet(path)
+
+
 def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_path: str) -> None:
     spark = batch.sparkSession
     cleaned = cleaned_stream(batch)
@@ -52,16 +57,15 @@ def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_p
     #    per vendor line, account and payment date (all a report needs), and each ledger's
     #    latest posting date over all its rows.
     scoped = cleaned.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
-    (aging.sum_by_due_date(scoped).select("*", part)
-     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{state_root}/sums/batch={batch_id}"))
-    (aging.as_of_date(cleaned).select("*", part)
-     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{state_root}/as_of/batch={batch_id}"))
+    new_sums, new_as_of = aging.sum_by_due_date(scoped).select("*", part), aging.as_of_date(cleaned).select("*", part)
+    _replace_batch(new_sums, f"{state_root}/sums/batch={batch_id}")
+    _replace_batch(new_as_of, f"{state_root}/as_of/batch={batch_id}")
     # 2. For every ledger this batch touched, merge the partial state of all batches and
     #    rebuild its reports; a later posting date moves the as-of date of the whole ledger.
-    touched = F.broadcast(batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct())
-    sums = (spark.read.parquet(f"{state_root}/sums").join(touched, "ledger_id_part", "left_semi")
+    touched = bounded_broadcast(batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct())
+    sums = (spark.read.schema(new_sums.schema).parquet(f"{state_root}/sums").join(touched, "ledger_id_part", "left_semi")
             .groupBy(*aging.due_keys()).agg(F.sum("amount").alias("amount")))
-    as_of = (spark.read.parquet(f"{state_root}/as_of").join(touched, "ledger_id_part", "left_semi")
+    as_of = (spark.read.schema(new_as_of.schema).parquet(f"{state_root}/as_of").join(touched, "ledger_id_part", "left_semi")
              .groupBy("ledger_id").agg(F.max("as_of").alias("as_of")))
     bundle = reports.report_bundle(aging.age_amounts(sums, bounded_broadcast(as_of)))
     _dynamic_overwrite(bundle, reports_path)
@@ -85,22 +89,15 @@ def start_report_refresh(items: DataFrame, state_root: str, reports_path: str, c
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("ledger_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(path)
 
 
 def _refresh_late_lines(batch: DataFrame, batch_id: int, loads_root: str, table_path: str,
                         lateness_hours: int) -> None:
     spark = batch.sparkSession
-    (batch.select("ledger_id", "loaded_at", F.col("ledger_id").alias("ledger_id_part"))
-     .write.mode("overwrite").partitionBy("ledger_id_part").parquet(f"{loads_root}/batch={batch_id}"))
+    _replace_batch(batch.select("ledger_id", "loaded_at", F.col("ledger_id").alias("ledger_id_part")), f"{loads_root}/batch={batch_id}")
     touched = batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct()
-    loads = spark.read.parquet(loads_root).join(F.broadcast(touched), "ledger_id_part", "left_semi")
+    loads = spark.read.parquet(loads_root).join(bounded_broadcast(touched), "ledger_id_part", "left_semi")
     _dynamic_overwrite(audits.late_line_audit(loads.select("ledger_id", "loaded_at"), lateness_hours), table_path)
 
 

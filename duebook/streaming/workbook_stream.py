@@ -44,7 +44,7 @@ def xlsx_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     spark = batch.sparkSession
     checks_root = f"{out_root}/checks"
-    files = batch.select("file_path", "content")
+    files = batch.select("file_path", "content").dropDuplicates(["file_path"])
     if path_exists(spark, checks_root):
         seen = spark.read.parquet(checks_root).where(f"batch < {batch_id}").select("file_path")
         files = files.join(seen, "file_path", "left_anti")

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from duebook import config
+from duebook.functions.cleaning import parse_timestamp
 from duebook.functions import aging as aging_fn
 from duebook.functions import cleaning as fn
 
@@ -77,3 +78,9 @@ def test_parse_dates_keeps_wall_clock_in_any_session_zone(spark):
         assert out == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_dates_with_an_optional_part(spark):
+    texts = spark.createDataFrame([("2024-06-30",), ("2024-06-30 11:12:13",), ("2024-06-31",)], "t string")
+    found = texts.select(parse_timestamp("t", ["yyyy-MM-dd[ HH:mm:ss]"]).cast("string").alias("d")).collect()
+    assert [r.d for r in found] == ["2024-06-30 00:00:00", "2024-06-30 11:12:13", None]

@@ -37,7 +37,10 @@ def test_scan_requires_columns_and_reads_csv(spark, scratch):
         ledger_scan(spark, f"{scratch}/missing")
 
 
-def test_run_stamp_is_replaced_whole(spark, scratch):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_run_stamp_is_replaced_whole(spark, scratch, mode, request):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.partitionOverwriteMode"))
     day = dt.date(2024, 7, 2)
     full = reports.report_bundle(aging.attach_as_of(clean.ledger_clean(golden_raw(spark))))
     sinks.write_reports(full, scratch, day)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from duebook.operators import access
-from duebook.plans import ledger_jobs
+from duebook.plans import ledger_jobs, stream_jobs
 from duebook.sources import tables
 from duebook.streaming import access_stream, ledger_stream
 
@@ -84,3 +84,19 @@ def test_late_line_stream_equals_batch(spark, small_dir, scratch):
     got = ledger_stream.read_late_lines(spark, f"{scratch}/late")
     want = audits.late_line_audit(tables.read_table(spark, small_dir, "ap_line_items"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_of_one_or_many_files(spark, small_dir, scratch):
+    jobs = {"ap_line_items": (stream_jobs.ledger_stream_ingest, 5), "access_requests": (stream_jobs.access_audit_stream, 3)}
+    tables.read_table(spark, small_dir, "roster_entries").write.parquet(f"{scratch}/roster_entries.parquet")
+    for name, (job, parts) in jobs.items():
+        tables.read_table(spark, small_dir, name).repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+        one, many = job(spark, small_dir), job(spark, scratch)
+        assert one.count() == many.count() == tables.read_table(spark, small_dir, name).count()
+        assert one.exceptAll(many).count() == 0
+
+
+def test_report_stream_starts_without_a_report_account(spark, small_dir, scratch):
+    items = tables.read_table(spark, small_dir, "ap_line_items")
+    items.where("gl_account = 'none'").unionByName(items.limit(5).withColumn("gl_account", F.lit("1"))).coalesce(1).write.parquet(f"{scratch}/ap_line_items.parquet")
+    assert stream_jobs.ledger_stream_aging(spark, scratch).count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 from duebook.plans import workbook_jobs
 from duebook.sources import xlsx
@@ -54,3 +56,16 @@ def test_file_reports(spark, scratch):
     assert rows[("good.xlsx", "Downpayments", "001001")] == (0.0, 1)
     assert ("good.xlsx", "Debit Balances", "N/A") in rows
     assert not any(k[0] == "missing.xlsx" for k in rows)
+
+
+def test_damaged_sheet_leaves_other_files_alone(spark):
+    files = _files(spark).where("file_path = 'good.xlsx'")
+    # A workbook whose sheet breaks off in its middle, made for the test.
+    whole, cut = zipfile.ZipFile(io.BytesIO(files.first().content)), io.BytesIO()
+    with zipfile.ZipFile(cut, "w") as out:
+        for name in whole.namelist():
+            data = whole.read(name)
+            out.writestr(name, data[: len(data) * 2 // 3] if "worksheets/" in name else data)
+    both = files.unionByName(spark.createDataFrame([("cut.xlsx", dt.datetime(2024, 7, 1), cut.getvalue())], files.schema))
+    assert {r.file_path for r in xlsx.workbook_rows(both).collect()} == {"good.xlsx"}
+    assert {r.file_path: r.error is None for r in xlsx.workbook_checks(both).collect()} == {"good.xlsx": True, "cut.xlsx": False}
