@@ -118,7 +118,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 def _records_of(content: bytes) -> Iterator[bytes]:
     """The records of one archive, after its dictionary frame."""
-    dictionary, at = None, 0
+    dictionary, decompressor, at = None, None, 0
     while at < len(content):
         magic, size = struct.unpack_from("<II", content, at)
         if magic & 0xFFFFFFF0 == 0x184D2A50:
@@ -126,9 +126,15 @@ def _records_of(content: bytes) -> Iterator[bytes]:
                 dictionary = zstandard.ZstdCompressionDict(content[at + 8 : at + 8 + size])
             at += 8 + size
             continue
-        reader = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        yield reader.decompress(memoryview(content)[at:])
-        at = len(content) - len(reader.unused_data)
+        decompressor = decompressor or zstandard.ZstdDecompressor(dict_data=dictionary)
+        reader, parts = decompressor.decompressobj(), []
+        while not reader.eof:
+            if not (part := content[at : at + 16384]):
+                raise ValueError("an archive breaks off within a record")
+            parts.append(reader.decompress(part))
+            at += len(part)
+        at -= len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def _fields(head: bytes) -> dict[str, str]:
