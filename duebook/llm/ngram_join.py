@@ -11,7 +11,9 @@ reaches a threshold; the result names each document's group of links. The join i
    Which shingles are widespread is fitted on a bounded sample; this list only steers the
    choice of keys, never whether two documents meet.
 2. *Clusters.* Documents are tied to the smallest one under each shared key, and the connected
-   components of these ties are the clusters. No pairs are listed.
+   components of these ties are the clusters. No pairs are listed. Passages that documents
+   share can chain unrelated ones into a large cluster. There, a document with too many
+   shingles that no other member has cannot have a link; the others are clustered anew.
 3. *Signature trees.* Each cluster is arranged as a tree whose nodes hold the OR of their
    documents' shingle bitmaps and their range of sizes. Walking the tree against itself drops
    pairs of nodes whose largest possible overlap is too small, and those already in one
@@ -172,6 +174,14 @@ class SignatureTree:
         return out
 
 
+def may_link(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each non-empty set shares enough of its shingles with the others for any link."""
+    sizes = np.array([len(s) for s in sets])
+    _, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.add.reduceat((count[at] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * shared >= percent * sizes
+
+
 def _set_digest(s: np.ndarray) -> bytes:
     return np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)]).tobytes()
 
@@ -230,7 +240,13 @@ def _tree_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         labels = np.unique(table["label"].to_numpy(), return_inverse=True)[1]
-        group = SignatureTree(shingle_sets(table["text"], words), percent, labels).groups()
+        sets = shingle_sets(table["text"], words)
+        filled = np.flatnonzero([len(s) > 0 for s in sets])
+        rows = filled[may_link([sets[i] for i in filled], percent)] if len(filled) else filled
+        if not len(rows):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        ids = ids[rows]
+        group = SignatureTree([sets[i] for i in rows], percent, labels[rows]).groups()
         order = np.lexsort((ids, group))
         starts = np.concatenate([[True], np.diff(group[order]) != 0])
         first = ids[order][np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
@@ -248,6 +264,39 @@ def _split(members: DataFrame) -> DataFrame:
     return members.join(size, "cluster").withColumn("tree", own).withColumn("shared", shared & (F.col("trees") > 1))
 
 
+def _clusters(profiles: DataFrame, copies: DataFrame) -> DataFrame:
+    """Documents that shared keys connect, dealt to trees; of equal sets only the first document."""
+    keyed = profiles.select("id", F.explode("keys").alias("key"))
+    shared = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a != b")
+    ties = shared.unionByName(profiles.select(F.col("id").alias("a"), F.explode("ties").alias("b"))).distinct()
+    for end in ("a", "b"):
+        ties = ties.join(bounded_broadcast(copies.select(F.col("id").alias(end), "first")), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
+    clusters = components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    sizes = profiles.where("id IS NOT NULL AND n > 0").groupBy("id").agg(F.max("n").alias("n"), F.count("*").alias("rows"))
+    return store(_split(clusters.join(sizes, "id")), "clusters")
+
+
+def _with_partners(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The texts of those members that can have a link among all of them.
+
+    Counts the shingles that a single member has. Every second shingle will do: if these alone
+    are more than a link allows, there is none. Ids of several rows always stay.
+    """
+
+    def half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [s[s % np.uint64(2) == 0] for s in shingle_sets(batch.column(1), words)]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    texts = docs.join(bounded_broadcast(members.select("id")), "id").select("id", "text")
+    owners = texts.mapInArrow(half, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    own = owners.groupBy("id").agg(F.count("*").alias("own"))
+    alone = (F.col("rows") == 1) & (100 * F.coalesce("own", F.lit(0)) > (100 - percent) * F.col("n"))
+    kept = store(members.join(own, "id", "left").where(~alone).select("id"), "linkable")
+    return docs.join(bounded_broadcast(kept), "id").select("id", "text")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -260,19 +309,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = store(_profiles(docs, words, percent, _widespread(docs, words)), "shingle-profiles")
+    widespread = _widespread(docs, words)
+    profiles = store(_profiles(docs, words, percent, widespread), "shingle-profiles")
     sized = profiles.where("id IS NOT NULL AND n > 0")
 
     first = sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = store(sized.select("id", "digest").join(first, "digest").where("id != first").groupBy("id").agg(F.min("first").alias("first")), "shingle-copies")
-    keyed = profiles.select("id", F.explode("keys").alias("key"))
-    shared = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a != b")
-    ties = shared.unionByName(profiles.select(F.col("id").alias("a"), F.explode("ties").alias("b"))).distinct()
-    for end in ("a", "b"):  # equal sets are represented by their first document
-        ties = ties.join(bounded_broadcast(copies.select(F.col("id").alias(end), "first")), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
-
-    clusters = components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    members = store(_split(clusters.join(sized.groupBy("id").agg(F.max("n").alias("n")), "id")), "clusters").withColumn("label", F.col("id"))
+    members = _clusters(profiles, copies)
+    large = members.where("trees > 1")
+    if not large.isEmpty():
+        again = store(_profiles(_with_partners(docs, large, words, percent), words, percent, widespread), "shingle-profiles")
+        members = members.where("trees = 1").unionByName(_clusters(again, copies))
+    members = members.withColumn("label", F.col("id"))
     every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
     dealt = members.where("NOT shared").select("id", "label", "cluster", "tree").unionByName(
         members.where("shared").select("id", "label", "cluster", every_tree.alias("tree")))

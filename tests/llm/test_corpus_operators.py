@@ -79,6 +79,17 @@ def test_linked_sets_share_a_key():
                 assert len(np.intersect1d(*keys))
 
 
+def test_sets_without_partners_have_no_links():
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 40, n).astype(np.uint64)) + np.uint64(25 * (n % 7)) for n in range(1, 60)]
+    may = ngram_join.may_link(sets, 80)
+    for i, one in enumerate(sets):
+        for two in sets[:i] + sets[i + 1 :]:
+            both = len(np.intersect1d(one, two))
+            assert may[i] or 100 * both < 80 * (len(one) + len(two) - both)
+    assert not ngram_join.may_link([np.arange(5, dtype=np.uint64), np.arange(4, 9, dtype=np.uint64)], 80).any()
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (9, 3), (7, 8), (5, 5)], "a long, b long")
     assert {tuple(r) for r in graph.components(links).collect()} == {(1, 1), (2, 1), (3, 1), (9, 1), (7, 7), (8, 7)}
