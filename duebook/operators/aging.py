@@ -43,7 +43,7 @@ def attach_as_of(clean: DataFrame, ledger: Sequence[str] = LEDGER, as_of: DataFr
 
 
 def aged_for_reports(clean: DataFrame, ledger: Sequence[str] = LEDGER,
-                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     max_broadcast_rows: int = BROADCAST_MAX_ROWS, as_of: DataFrame | None = None) -> DataFrame:
     """The aged ledger as the reports need it: report-account rows with bucket and amount.
 
     When the per-ledger as-of table fits the broadcast bound this is ``attach_as_of`` on the
@@ -52,7 +52,8 @@ def aged_for_reports(clean: DataFrame, ledger: Sequence[str] = LEDGER,
     row's bucket depends only on its payment date and its ledger's as-of date; only those
     sums are shuffled to meet the as-of table. Report totals are the same either way.
     """
-    as_of = as_of_date(clean, ledger).checkpoint(eager=True)
+    if as_of is None:
+        as_of = as_of_date(clean, ledger).checkpoint(eager=True)
     scoped = clean.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
     if fits_broadcast(as_of, max_broadcast_rows):
         return age_amounts(scoped.select(*due_keys(ledger), "amount"), F.broadcast(as_of), ledger)

@@ -117,6 +117,19 @@ def ledger_summaries(rows: DataFrame, rates: DataFrame, ledger: Sequence[str] =
     return out.select(*ledger, "report", "basis", "unit", *SUMMARY_VALUES)
 
 
+def run_rows(bundle: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of a report bundle and, from these, their summaries, as one table.
+
+    Summary cells are whole thousands; position 1 is the local row and 2 the EUR row.
+    """
+    none = F.lit(None).cast("string")
+    details = bundle.select(F.lit("report").alias("section"), "ledger_id", "report", "position", "supplier", "vendor_name", none.alias("unit"), *MONEY_COLUMNS)
+    cells = [F.col(c).cast(config.REPORT_MONEY_TYPE).alias(name) for c, name in zip((*config.BUCKET_COLUMNS, "total"), MONEY_COLUMNS)]
+    position = F.when(F.col("basis") == "local", 1).otherwise(2).alias("position")
+    return details.unionByName(ledger_summaries(bundle, rates).select(
+        F.lit("summary").alias("section"), "ledger_id", "report", position, none.alias("supplier"), none.alias("vendor_name"), "unit", *cells))
+
+
 def group_vendor_exposure_eur(current: DataFrame, rates: DataFrame) -> DataFrame:
     """Exposure per supplier in EUR across the current ledgers; no rounding.
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import config
-from duebook.operators import aging, audits, clean, history, reports, summary
-from duebook.session import scratch_path, store
+from duebook.operators import aging, audits, clean, history, payments, reports, summary
+from duebook.session import bounded_broadcast, scratch_path, store
 from duebook.sources import sinks, tables
 from duebook.sources.ledger import ledger_scan as scan
 
@@ -172,7 +172,7 @@ def format_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def debit_balance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items behind every debit-balance vendor line."""
     a = aged(spark, data_dir)
-    return reports.debit_balance_lines(a, reports.debit_balances(a))
+    return reports.debit_balance_lines(a, store(reports.debit_balances(a).select("ledger_id", "supplier", "vendor_name"), "debit-vendors"))
 
 
 def top_overdue_vendors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -240,6 +240,20 @@ def ledger_aging_reports(spark: SparkSession, data_dir: str, run_date: dt.date |
     return sinks.read_run(spark, out_root, run_date).drop("run_stamp")
 
 
+def aging_run(spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_root: str | None = None) -> DataFrame:
+    """Store a run's reports and their summaries together, from one cleaning and ageing.
+
+    Everything is computed before the run's folder is touched, and one write replaces it, so
+    an error in between leaves no half of a run.
+    """
+    run_date = run_date or _today()
+    out_root = out_root or scratch_path(spark, "aging-runs")
+    bundle = store(report_bundle(spark, data_dir), "run-reports")
+    rows = store(summary.run_rows(bundle, resolve_eur_rate(spark, data_dir)), "run")
+    sinks.write_reports(rows, out_root, run_date, kind="runs")
+    return sinks.read_whole_run(spark, out_root, run_date)
+
+
 def report_sink(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
                 out_root: str | None = None) -> DataFrame:
     """Store the report bundle under the run stamp, partitioned by report, and read it back."""
@@ -317,17 +331,30 @@ def aging_backfill_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company code, each upload's AP aging total and its change from the one before."""
+    clean_rows = cleaned(spark, data_dir)
+    as_of = aging.as_of_date(clean_rows).checkpoint(eager=True)
     return history.aging_history(
-        reports.report_totals(reports.report_rows(report_aged(spark, data_dir))),
-        aging.as_of_date(cleaned(spark, data_dir)),
+        reports.report_totals(reports.report_rows(aging.aged_for_reports(clean_rows, as_of=as_of))),
+        as_of,
         tables.read_table(spark, data_dir, "ap_uploads"),
     )
 
 
+def _current_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.current_ledgers(tables.read_table(spark, data_dir, "ap_uploads")).checkpoint(eager=True)
+
+
+def _current_items(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:
+    """The cleaned line items of the current ledgers alone; older uploads are not aged."""
+    keys = bounded_broadcast(current.select("ledger_id"))
+    return clean.ledger_clean(raw_ledger(spark, data_dir).join(keys, "ledger_id", "left_semi"))
+
+
 def current_company_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AP aging report of each company code's latest upload."""
+    items = _current_items(spark, data_dir, _current_ledgers(spark, data_dir))
     return history.current_company_aging(
-        tables.read_table(spark, data_dir, "ap_uploads"), reports.ap_aging(report_aged(spark, data_dir))
+        tables.read_table(spark, data_dir, "ap_uploads"), reports.ap_aging(aging.aged_for_reports(items))
     )
 
 
@@ -336,3 +363,30 @@ def group_vendor_exposure_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.group_vendor_exposure_eur(
         current_company_aging(spark, data_dir), resolve_eur_rate(spark, data_dir)
     )
+
+
+# -- payment planning and review ------------------------------------------------------------
+
+def stale_prepayments(spark: SparkSession, data_dir: str, threshold_days: int = 90) -> DataFrame:
+    """Old prepayment lines with no payables activity of the same supplier since."""
+    return payments.stale_prepayments(aged(spark, data_dir), threshold_days)
+
+
+def cash_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, current payables that are overdue or fall due in each coming week."""
+    current = _current_ledgers(spark, data_dir)
+    return payments.cash_requirements(aging.attach_as_of(_current_items(spark, data_dir, current)), current, resolve_eur_rate(spark, data_dir))
+
+
+def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal amounts owed to one supplier under several documents of a company."""
+    items = tables.read_table(spark, data_dir, "ap_line_items")
+    return payments.duplicate_invoices(clean.ledger_clean(items, carry=("company_code", "document_number")))
+
+
+def vendor_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, how its AP aging total develops over a company's successive uploads."""
+    clean_rows = cleaned(spark, data_dir)
+    as_of = aging.as_of_date(clean_rows).checkpoint(eager=True)
+    ap = reports.ap_aging(aging.aged_for_reports(clean_rows, as_of=as_of))
+    return payments.vendor_exposure_trend(ap, as_of, tables.read_table(spark, data_dir, "ap_uploads"))

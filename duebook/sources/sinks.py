@@ -71,6 +71,15 @@ def read_summaries(spark: SparkSession, out_root: str, run_date: dt.date) -> Dat
     return df.select("ledger_id", "report", "basis", "unit", "total", *config.BUCKET_COLUMNS)
 
 
+RUN_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("unit", T.StringType()), *REPORT_SCHEMA.fields])
+
+
+def read_whole_run(spark: SparkSession, out_root: str, run_date: dt.date) -> DataFrame:
+    """A run's reports and summaries, stored together, read back."""
+    df = read_run(spark, out_root, run_date, kind="runs", schema=RUN_SCHEMA)
+    return df.select("section", "ledger_id", "report", "position", "supplier", "vendor_name", "unit", *reports.MONEY_COLUMNS)
+
+
 def _bundle_of(items: DataFrame) -> DataFrame:
     raw = items.select("ledger_id", "row_no", *config.AGING_COLUMNS)
     return reports.report_bundle(aging.aged_for_reports(clean.ledger_clean(raw)))
