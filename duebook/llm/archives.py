@@ -19,17 +19,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.session import ship_package
+from duebook.session import ship_package, store
 
 DICTIONARY_MAGIC = 0x184D2A5D
 RECORD_END = "P*M\x18\0\0\0\0"  # an empty skippable frame
-# Bytes of records that one archive holds before compression, about.
+# Bytes of records that one archive holds before compression, at most (about).
 ARCHIVE_BYTES = 64 << 20
 # The dictionary's size, and the bytes of records it is built from (spread over the first ones).
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 100 * DICTIONARY_BYTES
 # Shorter payloads are stored again rather than referred to.
 LEAST_SHARED = 100
+# Payloads with more than one in so many rows are common; there are fewer than this number.
+COMMON_PAYLOADS = 1000
 _LEVEL = 3
 
 
@@ -104,15 +106,24 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
+    total, count = pages.agg(F.sum(F.octet_length(html_col)), F.count("*")).first()
+    archives = max(1, -(-(total or 0) // ARCHIVE_BYTES))
     shared = rows.where(F.col("size") >= LEAST_SHARED)
-    firsts = shared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1").select("digest", "first")
-    total = pages.agg(F.sum(F.octet_length(html_col))).first()[0] or 0
-    archives = max(1, -(-total // ARCHIVE_BYTES))
-    found = rows.join(firsts, "digest", "left")
+    firsts = store(shared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "shared-payloads")
+    # A payload that many rows share is looked up before the rows are dealt to archives, so that
+    # its rows spread over all of them. The others meet in the archive of their digest, which
+    # makes this the only shuffle of payloads.
+    common = F.col("rows") * COMMON_PAYLOADS > count
+    dealt = rows.join(F.broadcast(firsts.where(common).select("digest", F.col("first").alias("common"))), "digest", "left")
+    repeated = F.col("common").isNotNull() & ~F.col("id").eqNullSafe(F.col("common"))
+    dealt = dealt.withColumn("payload", F.when(~repeated, F.col("payload"))).withColumn(
+        "place", F.when(F.col("common").isNull(), F.col("digest")).otherwise(F.xxhash64("id", "url").cast("string")))
+    others = firsts.where(~common).select(F.col("digest").alias("place"), F.col("first").alias("other"))
+    found = dealt.repartition(archives, "place").join(others.hint("shuffle_hash"), "place", "left").withColumn("first", F.coalesce("common", "other"))
     revisit = (F.col("size") >= LEAST_SHARED) & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     text = lambda c: F.col(c).cast("string")
     records = found.select(text("id"), "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"), "size", "digest", F.when(revisit, text("first")).alias("first"))
-    frames = records.repartition(archives, F.xxhash64("id", "url")).mapInArrow(lambda batches: _compress(batches, stamp), "frame binary")
+    frames = records.mapInArrow(lambda batches: _compress(batches, stamp), "frame binary")
     frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", 0).option("compression", "none").text(path)
 
 

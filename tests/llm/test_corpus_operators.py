@@ -205,9 +205,11 @@ def test_fingerprints(docs):
     assert len({r.fingerprint for r in same}) == 1 and same[0].near_edited > 0.4
 
 
-@pytest.mark.parametrize("rows", [1, 400])
-def test_archives_round_trip(spark, scratch, rows):
-    html = [None, "", "short", "short", *[f"<p>{'same' * 40} {k % 50}</p>" for k in range(rows)]]
+@pytest.mark.parametrize("rows, common", [(1, 1000), (400, 1000), (400, 1), (400, 50)])
+def test_archives_round_trip(spark, scratch, monkeypatch, rows, common):
+    monkeypatch.setattr(archives, "COMMON_PAYLOADS", common)
+    monkeypatch.setattr(archives, "ARCHIVE_BYTES", 20_000)
+    html = [None, "", "short", "short", *[f"<p>{'same' * 40} {k % 50 * (k % 3 > 0)}</p>" for k in range(rows)]]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://a.org/é\r\n{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     archives.write_archives(pages, f"{scratch}/warc")
     got = {int(r.page): r for r in archives.read_archives(spark, f"{scratch}/warc").collect()}
