@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from duebook import config
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def days_overdue(payment_date: Column | str, as_of: Column | str) -> Column:
     """Whole days from the payment date to the as-of date, rounded toward minus infinity.
 
-    The difference is taken in microseconds, so a due time 12 hours after a midnight as-of
-    is day -1 and one 30.5 days before it is day 30 (``datediff`` would say 0 and 31).
+    A due time 12 hours after a midnight as-of is day -1 and one 30.5 days before it is day 30
+    (``datediff`` would say 0 and 31). Both are wall-clock times, whatever the session's time
+    zone: moved back by the due time of day, their calendar dates differ by the whole days.
     """
-    pay = F.col(payment_date) if isinstance(payment_date, str) else payment_date
-    ref = F.col(as_of) if isinstance(as_of, str) else as_of
-    micros = F.timestamp_diff("MICROSECOND", pay, ref)
-    whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.call_function("div", whole, F.lit(MICROS_PER_DAY)).cast("bigint")
+    pay = (F.col(payment_date) if isinstance(payment_date, str) else payment_date).cast("timestamp_ntz")
+    ref = (F.col(as_of) if isinstance(as_of, str) else as_of).cast("timestamp_ntz")
+    time_of_day = pay - pay.cast("date").cast("timestamp_ntz")
+    return F.datediff(ref - time_of_day, pay).cast("bigint")
 
 
 def aging_bucket(payment_date: Column | str, days: Column | str, as_of: Column | str) -> Column:

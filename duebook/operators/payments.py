@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook import config
-from duebook.functions.aging import MICROS_PER_DAY, days_overdue
+from duebook.functions.aging import days_overdue
 from duebook.session import bounded_broadcast
 
-MICROS_PER_WEEK = 7 * MICROS_PER_DAY
+MICROS_PER_WEEK = 7 * 86_400_000_000
 
 
 def stale_prepayments(aged: DataFrame, threshold_days: int = 90) -> DataFrame:

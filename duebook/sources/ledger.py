@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from duebook import config
 from duebook.sources import tables
@@ -42,7 +43,10 @@ def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         present = spark.read.format(fmt).load(path).columns
         reader = spark.read
     require_columns_named(present, ("ledger_id", "row_no") + config.AGING_COLUMNS)
-    df = reader.schema(tables.LINE_ITEMS).format(fmt).load(path)
+    schema = tables.LINE_ITEMS
+    if fmt == "csv":  # columns are matched by position, so the file's own header gives their order
+        schema = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in present])
+    df = reader.schema(schema).format(fmt).load(path)
     return raw_ledger(df)
 
 

@@ -8,8 +8,9 @@ per-batch folders (overwritten on replay) inside ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook import config
@@ -44,29 +45,45 @@ def start_ingest(items: DataFrame, table_path: str, checkpoint: str, available_n
     return writer.start()
 
 
+# Folders that each batch's state is spread over, by ledger.
+STATE_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("ledger_id"), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def _replace_batch(state: DataFrame, path: str) -> None:
     """Write a batch's state; a replayed batch replaces what it wrote before."""
-    state.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ledger_id_part").parquet(path)
+    state = state.withColumn("bucket", _bucket())
+    state.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+
+
+def _state_of(touched: DataFrame, like: DataFrame, root: str) -> DataFrame:
+    """The state of all batches, with the columns of ``like``, for the ``touched`` ledgers.
+
+    Only the folders of their buckets are read.
+    """
+    buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
+    schema = T.StructType([*like.schema, T.StructField("bucket", T.IntegerType())])
+    state = touched.sparkSession.read.schema(schema).parquet(root).where(F.col("bucket").isin(buckets))
+    return state.join(bounded_broadcast(touched), "ledger_id", "left_semi")
 
 
 def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_path: str) -> None:
-    spark = batch.sparkSession
     cleaned = cleaned_stream(batch)
-    part = F.col("ledger_id").alias("ledger_id_part")
     # 1. Keep this batch's partial state, overwritten if the batch is replayed: amounts summed
     #    per vendor line, account and payment date (all a report needs), and each ledger's
     #    latest posting date over all its rows.
     scoped = cleaned.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
-    new_sums, new_as_of = aging.sum_by_due_date(scoped).select("*", part), aging.as_of_date(cleaned).select("*", part)
+    new_sums, new_as_of = aging.sum_by_due_date(scoped), aging.as_of_date(cleaned)
     _replace_batch(new_sums, f"{state_root}/sums/batch={batch_id}")
     _replace_batch(new_as_of, f"{state_root}/as_of/batch={batch_id}")
     # 2. For every ledger this batch touched, merge the partial state of all batches and
     #    rebuild its reports; a later posting date moves the as-of date of the whole ledger.
-    touched = bounded_broadcast(batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct())
-    sums = (spark.read.schema(new_sums.schema).parquet(f"{state_root}/sums").join(touched, "ledger_id_part", "left_semi")
-            .groupBy(*aging.due_keys()).agg(F.sum("amount").alias("amount")))
-    as_of = (spark.read.schema(new_as_of.schema).parquet(f"{state_root}/as_of").join(touched, "ledger_id_part", "left_semi")
-             .groupBy("ledger_id").agg(F.max("as_of").alias("as_of")))
+    touched = batch.select("ledger_id").distinct()
+    sums = _state_of(touched, new_sums, f"{state_root}/sums").groupBy(*aging.due_keys()).agg(F.sum("amount").alias("amount"))
+    as_of = _state_of(touched, new_as_of, f"{state_root}/as_of").groupBy("ledger_id").agg(F.max("as_of").alias("as_of"))
     bundle = reports.report_bundle(aging.age_amounts(sums, bounded_broadcast(as_of)))
     _dynamic_overwrite(bundle, reports_path)
 
@@ -94,11 +111,10 @@ def _dynamic_overwrite(df: DataFrame, path: str) -> None:
 
 def _refresh_late_lines(batch: DataFrame, batch_id: int, loads_root: str, table_path: str,
                         lateness_hours: int) -> None:
-    spark = batch.sparkSession
-    _replace_batch(batch.select("ledger_id", "loaded_at", F.col("ledger_id").alias("ledger_id_part")), f"{loads_root}/batch={batch_id}")
-    touched = batch.select(F.col("ledger_id").alias("ledger_id_part")).distinct()
-    loads = spark.read.parquet(loads_root).join(bounded_broadcast(touched), "ledger_id_part", "left_semi")
-    _dynamic_overwrite(audits.late_line_audit(loads.select("ledger_id", "loaded_at"), lateness_hours), table_path)
+    new_loads = batch.select("ledger_id", "loaded_at")
+    _replace_batch(new_loads, f"{loads_root}/batch={batch_id}")
+    loads = _state_of(batch.select("ledger_id").distinct(), new_loads, loads_root)
+    _dynamic_overwrite(audits.late_line_audit(loads, lateness_hours), table_path)
 
 
 def start_late_line_audit(items: DataFrame, loads_root: str, table_path: str, checkpoint: str,

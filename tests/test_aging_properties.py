@@ -41,6 +41,16 @@ def test_days_and_bucket_rule(spark, pairs):
     assert got == [bucket(p, a) for p, a in pairs]
 
 
+def test_days_ignore_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:30 doesn't exist there on this day
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS pay, timestamp_ntz'2024-03-11 02:30:00' AS as_of")
+        assert df.select(fn.days_overdue("pay", "as_of").alias("d")).first().d == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
 def test_utc_date_ignores_session_time_zone(spark):
     from duebook.functions.keys import utc_date
 

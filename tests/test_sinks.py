@@ -25,6 +25,14 @@ def _full_items(spark, raw, loaded_at):
     )
 
 
+def test_scan_reads_csv_columns_by_name(spark, scratch):
+    row = {"amount_local": "-5", "gl_account": "31210100", "extra": "x", "row_no": "2", "ledger_id": "1", "supplier": "7",
+           "vendor_name": "A", "payment_date": "2024-01-02", "posting_date": "2024-01-01"}
+    spark.createDataFrame([tuple(row.values())], list(row)).write.option("header", "true").csv(f"{scratch}/few")
+    got = ledger_scan(spark, f"{scratch}/few", fmt="csv").first().asDict()
+    assert got == {c: int(v) if c in ("row_no", "ledger_id") else v for c, v in row.items() if c != "extra"}
+
+
 def test_scan_requires_columns_and_reads_csv(spark, scratch):
     items = _full_items(spark, golden_raw(spark), dt.datetime(2024, 7, 1))
     items.write.option("header", "true").csv(f"{scratch}/csv")
