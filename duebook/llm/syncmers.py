@@ -2,9 +2,9 @@
 
 A run of five words is an anchor if the smallest hash among its inner pairs of words belongs to
 its first or its last pair. That depends on the run alone, so two texts that share a passage
-share its anchors, wherever it stands. A fingerprint keeps the anchors with the smallest
-hashes, with the position of each; comparing two fingerprints estimates how much of their text
-is the same, and positions tell where. Everything runs in Spark's own functions.
+share its anchors, wherever it stands. A fingerprint keeps all anchors with their positions,
+so it grows with its text; comparing two fingerprints estimates how much of their text is the
+same, and positions tell where. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
-# Anchors of a fingerprint.
-KEPT = 64
 # Documents that stand together while neighbours are found.
 NEIGHBOURHOOD = 500
 MOST_NEIGHBOURHOODS = 1 << 16
@@ -28,7 +26,7 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def anchors(text: Column) -> Column:
+def fingerprint(text: Column) -> Column:
     """All anchors of a text in order: an array of (hash, position), positions counted in words.
 
     The text is padded in front, so that each word of a short text lies in some run.
@@ -47,27 +45,21 @@ def anchors(text: Column) -> Column:
     return F.when(text.rlike(r"\S"), found).otherwise(F.array().cast("array<struct<hash:bigint,position:int>>"))
 
 
-def fingerprint(text: Column) -> Column:
-    """The anchors of a text with the smallest hashes, each hash once, ordered by hash."""
-    first_of_hash = lambda all: F.filter(all, lambda a, i: (i == 0) | (a["hash"] != F.get(all, i - 1)["hash"]))
-    return F.slice(_let(F.sort_array(anchors(text)), first_of_hash), 1, KEPT)
-
-
 def fingerprint_text(mark: Column) -> Column:
     """A fingerprint as text: ``hash:position`` in hexadecimal and decimal, separated by blanks."""
     return F.array_join(F.transform(mark, lambda a: F.concat(F.hex(a["hash"]), F.lit(":"), a["position"].cast("string"))), " ")
 
 
 def likeness(one: Column, two: Column) -> Column:
-    """The estimated share of anchors that two texts have in common, from their fingerprints.
+    """The share of anchors that two texts have in common, from their fingerprints.
 
-    Of the smallest hashes in either, the share found in both estimates the Jaccard similarity
-    J of the anchors; 2J / (1 + J) is the share of each text. Two texts without anchors are alike.
+    Twice the number of different anchors found in both, divided by the sum of those in each.
+    Two texts without anchors are alike.
     """
-    hashes = lambda mark: F.transform(mark, lambda a: a["hash"])
-    union = F.slice(F.sort_array(F.array_union(hashes(one), hashes(two))), 1, KEPT)
-    both = F.size(F.array_intersect(F.array_intersect(union, hashes(one)), hashes(two)))
-    return F.when(F.size(union) == 0, F.lit(1.0)).otherwise(2 * both / (F.size(union) + both))
+    hashes = lambda mark: F.array_distinct(mark["hash"])
+    share = lambda h: 2 * F.size(F.array_intersect(h["one"], h["two"])) / (F.size(h["one"]) + F.size(h["two"]))
+    both_empty = (F.size(one) == 0) & (F.size(two) == 0)
+    return F.when(both_empty, F.lit(1.0)).otherwise(_let(F.struct(hashes(one).alias("one"), hashes(two).alias("two")), share))
 
 
 def _cuts_below(cuts: list[int], value: Column) -> Column:
@@ -80,9 +72,10 @@ def _cuts_below(cuts: list[int], value: Column) -> Column:
     return _let(whole, lambda w: w * step + F.coalesce(count(F.get(F.array(*[longs(g) for g in groups]), w)), F.lit(0)))
 
 
-def with_next_document(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` of the document with the next smaller id; the smallest
-    id is followed by the largest. Ids are integers, and rows without one are left out.
+def with_next_document(docs: DataFrame, id_col: str, derived: dict[str, Column]) -> DataFrame:
+    """Add the ``derived`` columns, and ``next``, a struct of all columns of the document with the
+    next smaller id; the smallest id is followed by the largest. Ids are integers, and rows
+    without one are left out. Derived columns are computed after the shuffle, which stays small.
 
     Ids that are quantiles cut the documents into neighbourhoods of some hundred. A document
     on a cut stands in both of its neighbourhoods, so each finds its successor within one.
@@ -96,9 +89,10 @@ def with_next_document(docs: DataFrame, id_col: str, columns: list[str]) -> Data
     place = lambda part, kind: F.struct(part.cast("int").alias("part"), F.lit(kind).alias("kind"))
     on_cut = F.col(id_col).isin(cuts) if cuts else F.lit(False)
     places = F.array_compact(F.array(place(below, 0), F.when(on_cut, place(below + 1, 1)), F.when(F.col(id_col) == largest, place(F.lit(0), 2))))
-    spread = docs.select(F.struct("*").alias("row"), F.struct(*columns).alias("own"), F.explode(places).alias("place"), F.col(id_col).alias("id"))
-    order = Window.partitionBy("place.part").orderBy(F.col("place.kind") == 2, F.desc("id"), F.xxhash64("own"))
-    return spread.withColumn("next", F.lead("own").over(order)).where("place.kind = 0").select("row.*", "next")
+    columns = [*docs.columns, *derived]
+    spread = docs.select("*", F.explode(places).alias("place")).select(*docs.columns, "place.part", "place.kind").repartition("part").withColumns(derived)
+    order = Window.partitionBy("part").orderBy(F.col("kind") == 2, F.desc(id_col), F.xxhash64(*docs.columns))
+    return spread.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("kind = 0").select(*columns, "next")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,8 +105,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     (``near_next``). Null texts count as empty; rows without an id are left out; of rows that
     repeat an id each is the next one's successor. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("mark", fingerprint(F.col("text")))
-    rows = with_next_document(texts, "id", ["text", "mark"])
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = with_next_document(texts, "id", {"mark": fingerprint(F.col("text"))})
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next.text", F.lit(1), third))
     rows = rows.select("id", F.length("text").cast("long").alias("n_chars"), "mark", F.col("next.mark").alias("next_mark"), edited.alias("edited"))

@@ -205,6 +205,17 @@ def test_fingerprints(docs):
     assert len({r.fingerprint for r in same}) == 1 and same[0].near_edited > 0.4
 
 
+def test_long_texts_keep_the_anchors_of_a_shared_passage(spark):
+    passage = words(7, 60, 10**6)
+    long = [[*words(8, 9000, 10**6), *passage, *words(9, 9000, 10**6)], [*words(10, 500, 10**6), *passage, *words(11, 15000, 10**6)]]
+    table = spark.createDataFrame([(" ".join(t),) for t in long], "text string")
+    one, two = ({a["hash"]: a["position"] for a in r.mark} for r in table.select(syncmers.fingerprint(F.col("text")).alias("mark")).collect())
+    both = one.keys() & two.keys()
+    assert len(both) >= 15 and {one[h] - two[h] for h in both} == {8500}
+    mark = syncmers.fingerprint(F.col("text"))
+    assert table.select(syncmers.likeness(mark, syncmers.fingerprint(F.lit(" ".join(passage)))).alias("x")).where("x > 0").count() == 2
+
+
 @pytest.mark.parametrize("rows, common", [(1, 1000), (400, 1000), (400, 1), (400, 50)])
 def test_archives_round_trip(spark, scratch, monkeypatch, rows, common):
     monkeypatch.setattr(archives, "COMMON_PAYLOADS", common)
