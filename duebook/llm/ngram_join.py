@@ -18,7 +18,9 @@ reaches a threshold; the result names each document's group of links. The join i
    documents' shingle bitmaps and their range of sizes. Walking the tree against itself drops
    pairs of nodes whose largest possible overlap is too small, and those already in one
    group; at the leaves the sets themselves decide. A large cluster is spread over several
-   trees that share some documents. What remains apart after that is compared with every tree.
+   trees that share some documents. After that it is cut into blocks of documents of similar
+   size. A document is compared with those blocks whose bitmap holds enough of its shingles,
+   one tree for each pair of blocks, so no tree holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -43,6 +45,12 @@ SHARED_DOCUMENTS = 32
 SAMPLE_DOCUMENTS = 60_000
 SAMPLE_COUNT = 4
 WIDESPREAD = 1 << 18
+# Documents (and shingles) of one block; a pair of blocks makes a tree.
+BLOCK_DOCUMENTS = 250
+BLOCK_SHINGLES = TREE_SHINGLES // 2
+# Bits of a block's bitmap at most, and of all bitmaps together (about).
+BLOCK_BITS = 1 << 20
+ALL_BITS = 1 << 29
 _LEAF = 16
 _FAN_OUT = 8
 
@@ -327,7 +335,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = store(_tree_links(docs, dealt, words, percent), "links")
     split = members.where("trees > 1")
     if not split.isEmpty():
-        links = _join_trees(docs, split, every_tree, links, words, percent)
+        links = _join_trees(docs, split, links, words, percent)
     groups = components(links) if not links.isEmpty() else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     named = profiles.select("id", "n").join(copies, "id", "left").withColumn("node", F.coalesce("first", "id"))
@@ -351,16 +359,82 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates([id_col]))
 
 
-def _join_trees(docs: DataFrame, split: DataFrame, every_tree, links: DataFrame, words: int, percent: int) -> DataFrame:
+def _cut_blocks(known: DataFrame) -> DataFrame:
+    """Add ``block``, a number: members of one cluster and of similar size, as many as a block may hold.
+
+    Members of the cluster's largest group (``settled``) have blocks of their own.
+    """
+    kind = ["cluster", "settled", "class"]
+    known = known.withColumn("class", F.floor(F.log("n") / F.log(F.lit(1.1))))
+    parts = known.groupBy(*kind).agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
+    placed = known.join(parts, kind).withColumn("part", F.pmod(F.xxhash64("id", F.lit(2)), F.col("parts")))
+    return placed.withColumn("block", F.xxhash64(*kind, "part"))
+
+
+def _block_bitmaps(texts: DataFrame, words: int, width: int) -> DataFrame:
+    """Per block the OR of its documents' shingle bitmaps, and its range of sizes."""
+
+    def combine(table: pa.Table) -> pa.Table:
+        bits, sizes = np.zeros(width, dtype=bool), []
+        for batch in slices(table.select(["text"]).to_batches()):
+            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
+            sizes += map(len, sets)
+            for s in sets:
+                bits[(mix(s) % np.uint64(width)).astype(np.int64)] = True
+        first = {name: table[name][:1] for name in ("cluster", "settled", "block")}
+        return pa.table(first | {"low": [min(sizes, default=0)], "high": [max(sizes, default=0)], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    return texts.groupBy("block").applyInArrow(combine, "cluster long, settled boolean, block long, low long, high long, bits binary")
+
+
+def _side_by_side(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as a table with a row for each bit and a byte for each eight bitmaps."""
+    eight = lambda i: np.stack([np.unpackbits(np.frombuffer(b, dtype=np.uint8)) for b in bitmaps[i : i + 8]])
+    return np.stack([np.packbits(eight(i), axis=0)[0] for i in range(0, len(bitmaps), 8)], axis=1)
+
+
+def _block_visits(texts: DataFrame, blocks: list, words: int, percent: int, width: int) -> DataFrame:
+    """The pairs of blocks (x, y) in which each document can have a link: (id, block, x, y)."""
+    of_cluster: dict[int, list] = {}
+    for b in blocks:
+        of_cluster.setdefault(b.cluster, []).append(b)
+    columns = lambda own: [np.array([b[c] for b in own]) for c in ("block", "settled", "low", "high")]
+    shared = texts.sparkSession.sparkContext.broadcast({c: (*columns(own), _side_by_side([b.bits for b in own])) for c, own in of_cluster.items()})
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = [np.zeros((4, 0), dtype=np.int64)]
+            for s, *row in zip(shingle_sets(batch.column("text"), words), *(batch.column(c).to_pylist() for c in ("id", "cluster", "settled", "block"))):
+                id, cluster, settled, own = row
+                other, other_settled, low, high, table = shared.value[cluster]
+                n, at, step = len(s), (mix(s) % np.uint64(width)).astype(np.int64), max(1, (1 << 22) // len(other))
+                held = np.zeros(len(other), dtype=np.int64)
+                for k in range(0, n, step):
+                    held += np.unpackbits(table[at[k : k + step]], axis=1, count=len(other)).sum(axis=0, dtype=np.int64)
+                fits = (n > 0) & (100 * held >= percent * n) & (100 * n >= percent * low) & (100 * high >= percent * n) & ~(settled & other_settled)
+                other = other[fits]
+                out.append(np.stack([np.full(len(other), id), np.full(len(other), own), np.minimum(own, other), np.maximum(own, other)]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], ["id", "block", "x", "y"])
+
+    return texts.mapInArrow(visit, "id long, block long, x long, y long").distinct()
+
+
+def _join_trees(docs: DataFrame, split: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
     """Complete the links of clusters spread over several trees.
 
-    Members that the first pass already put in their cluster's largest group stay in their own
-    tree; all others are compared with every tree. Pairs within a group are not compared again.
+    Members that the first pass already put in their cluster's largest group are not compared
+    with each other again. All other pairs are, unless their blocks' sizes or bitmaps rule out a link.
     """
     groups = components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    known = store(split.join(groups, "id", "left").select("id", "cluster", "tree", "trees", F.coalesce("group", "id").alias("label")), "clusters")
+    known = store(split.join(groups, "id", "left").select("id", "cluster", "n", F.coalesce("group", "id").alias("label")), "clusters")
     largest = known.groupBy("cluster", "label").agg(F.count("*").alias("c")).groupBy("cluster").agg(F.max_by("label", F.struct("c", "label")).alias("largest"))
-    known = known.join(largest, "cluster")
-    dealt = known.where("label = largest").select("id", "label", "cluster", "tree").unionByName(
-        known.where("label != largest").select("id", "label", "cluster", every_tree.alias("tree")))
+    known = store(_cut_blocks(known.join(largest, "cluster").withColumn("settled", F.col("label") == F.col("largest"))).select("id", "cluster", "label", "settled", "block"), "blocks")
+    count = known.select("block").distinct().count()
+    width = min(BLOCK_BITS, max(1 << 10, 1 << (ALL_BITS // count).bit_length() - 1))
+    texts = docs.join(bounded_broadcast(known.drop("label")), "id").select("id", "text", "cluster", "settled", "block")
+    blocks = store(_block_bitmaps(texts, words, width), "block-bitmaps").collect()
+    visits = store(_block_visits(texts, blocks, words, percent, width), "block-visits")
+    # A pair of two blocks needs documents of both.
+    pairs = visits.groupBy("x", "y").agg((F.min("block") != F.max("block")).alias("both"), F.count("*").alias("c")).where("both OR (x = y AND c > 1)").select("x", "y")
+    dealt = visits.join(pairs, ["x", "y"]).join(known.select("id", "label", "cluster"), "id").select("id", "label", "cluster", F.struct("x", "y").alias("tree"))
     return store(links.unionByName(_tree_links(docs, dealt, words, percent)), "links")

@@ -62,11 +62,29 @@ def linked(rows, size, percent):
 def test_near_duplicates_equal_brute_force(docs, monkeypatch, size, percent, tree):
     monkeypatch.setattr(ngram_join, "TREE_DOCUMENTS", tree)
     monkeypatch.setattr(ngram_join, "SHARED_DOCUMENTS", 2)
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", max(1, tree // 2))
     got = ngram_join.near_duplicates(docs, words=size, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == linked(enumerate(odd_texts()), size, percent)
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_trees_stay_small_where_passages_chain_small_families(spark, monkeypatch):
+    for name, value in (("TREE_DOCUMENTS", 40), ("SHARED_DOCUMENTS", 60), ("BLOCK_DOCUMENTS", 15), ("SAMPLE_COUNT", 10_000)):
+        monkeypatch.setattr(ngram_join, name, value)
+    long = words(6, 14 * 64, 10**6)
+    texts = [" ".join([*long[14 * k : 14 * k + 70], f"copy{c}"]) for k in range(60) for c in range(3)]
+    sizes, tree_links = [], ngram_join._tree_links
+
+    def watched(docs, members, *options):
+        sizes.append(members.groupBy("cluster", "tree").count().agg(F.max("count")).first()[0])
+        return tree_links(docs, members, *options)
+
+    monkeypatch.setattr(ngram_join, "_tree_links", watched)
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked(enumerate(texts), 5, 80)
+    assert len(sizes) == 2 and sizes[1] <= 60
+
+
 def test_linked_sets_share_a_key():
     draw, none = np.random.default_rng(3), np.zeros(0, dtype=np.uint64)
     for n in [*range(5, 60), 300, 2000]:
