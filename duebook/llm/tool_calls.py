@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.session import bounded_broadcast, ship_package, store
@@ -131,12 +131,14 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
       ``tool``, ``arguments`` (JSON text, in which ``$result:ID`` refers to another call of the
       conversation); ``results``: ``conv_id``, ``call_id``, ``content``; ``tools``: ``tool``, ``schema`` (JSON).
     * Returns ``conv_id``, ``turn``, ``depth``, ``step`` (0 turn, 1 call, 2 result), ``call_id``,
-      ``problems`` (of calls: broken schema, unknown tool, missing result, circular reference)
-      and ``line``.
-
-    Every turn and call is kept, repeated ones too. Of several results of one call the smallest
-    text counts; a result without its call is left out. A null role, text or argument
-    is null in the JSON; a call without an id has no result. Other columns are ignored.
+      ``problems`` (of calls: broken schema, unknown tool, missing result, circular reference; of
+      results: ``surplus result``, ``no call``) and ``line``.
+
+    Every turn, call and result is kept, repeated ones too. A result stands behind its call. If
+    there are more results than calls of an id, those with the smallest texts count and the others
+    are marked as surplus. A result without its call has no turn. A null role, text or argument is
+    null in the JSON; calls and results without an id, or of no conversation, are not linked. Other
+    columns are ignored.
     """
     ship_package(turns.sparkSession)
     known = tools.where("tool IS NOT NULL").groupBy("tool").agg(F.min("schema").alias("schema"))
@@ -145,15 +147,22 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
     read = store(asked.mapInArrow(_read_calls, f"conv_id {conversation}, turn long, call_id string, tool string, arguments string, problems array<string>, after array<string>"), "tool-calls")
     places = _in_order(read.where("call_id IS NOT NULL"))
 
-    answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(F.col("content").isNull(), "content"))["content"].alias("content"), F.lit(True).alias("answered"))
-    linked = (read.withColumnRenamed("turn", "own_turn").join(places, ["conv_id", "call_id"], "left").join(answers, ["conv_id", "call_id"], "left")
+    key = ["conv_id", "call_id"]
+    results = results.select(*key, "content")
+    answered = results.select(*key).distinct().withColumn("answered", F.lit(True))
+    linked = (read.withColumnRenamed("turn", "own_turn").join(places, key, "left").join(answered, key, "left")
               .withColumn("turn", F.coalesce("turn", "own_turn")).withColumn("depth", F.coalesce("depth", F.lit(0))))
     more = F.array_compact(F.array(F.when(F.col("answered").isNull(), F.lit("no result")), F.when(F.col("circular"), F.lit("circular reference"))))
     nothing = F.lit(None).cast("string")
     none = F.array().cast("array<string>")
     messages = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.lit(0).alias("depth"), F.lit(0).alias("step"), nothing.alias("call_id"), none.alias("problems"), "role", F.col("text").alias("content"))
-    steps = F.array_compact(F.array(
-        F.struct(F.lit(1).alias("step"), F.concat("problems", more).alias("problems"), F.col("tool").alias("role"), F.col("arguments").alias("content")),
-        F.when(F.col("answered"), F.struct(F.lit(2).alias("step"), none.alias("problems"), F.lit("tool").alias("role"), F.col("content")))))
-    acts = linked.select("conv_id", "turn", "depth", "call_id", F.explode(steps).alias("x")).select("conv_id", "turn", "depth", "x.step", "call_id", "x.problems", "x.role", "x.content")
+    acts = linked.select("conv_id", "turn", "depth", F.lit(1).alias("step"), "call_id", F.concat("problems", more).alias("problems"), F.col("tool").alias("role"), F.col("arguments").alias("content"))
+
+    asking = read.groupBy(*key).agg(F.count("*").alias("calls"))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last("content")))
+    surplus = F.when(F.col("rank") > F.col("calls"), F.array(F.lit("surplus result"))).otherwise(none)
+    answer = lambda rows, turn, depth, problems: rows.select("conv_id", turn.alias("turn"), depth.alias("depth"), F.lit(2).alias("step"), "call_id", problems.alias("problems"), F.lit("tool").alias("role"), "content")
+    answers = answer(results.join(places.join(asking, key), key).withColumn("rank", rank), F.col("turn"), F.col("depth"), surplus)
+    orphans = answer(results.join(places, key, "left_anti"), F.lit(None).cast("long"), F.lit(0), F.array(F.lit("no call")))
+    acts = acts.unionByName(answers).unionByName(orphans)
     return messages.unionByName(acts).mapInArrow(_write_lines, f"conv_id {conversation}, turn long, depth int, step int, call_id string, problems array<string>, line string")

@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import json
 import os
 import re
 
@@ -260,7 +261,9 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     tools = spark.createDataFrame([("add", '{"type":"object","properties":{"x":{"type":["integer","string"]}},"additionalProperties":false}')], "tool string, schema string")
     rows = tool_calls.format_conversations(turns, calls, results, tools).orderBy("turn", "depth", "step").collect()
     order = [(r.call_id, r.step) for r in rows]
-    assert order.index(("b", 1)) > order.index(("c", 2)) and len(rows) == 9
+    assert order.index(("b", 1)) > order.index(("c", 2)) and len(rows) == 11
+    answers = {(r.call_id, json.loads(r.line)["content"]): (r.turn, r.problems) for r in rows if r.step == 2}
+    assert answers == {("b", "3"): (3, []), ("c", "2"): (3, []), ("c", "4"): (3, ["surplus result"]), ("lost", "5"): (None, ["no call"])}
     problems = {r.call_id: r.problems for r in rows if r.step == 1}
     assert problems["b"] == [] and problems["c"] == ["$.y: not allowed"] and "circular reference" in problems["d"]
     assert "unknown tool" in problems["e"] and problems[None] == ["$: not JSON", "no result"]
