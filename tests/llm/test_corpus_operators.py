@@ -252,6 +252,15 @@ def test_archives_round_trip(spark, scratch, monkeypatch, rows, common):
         assert got[i].payload == (payload if first == i else None)
 
 
+def test_archives_of_empty_pages_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "ARCHIVE_BYTES", 50_000)
+    pages = spark.range(1000).selectExpr("id AS page_id", "concat('http://a.org/', id) AS url", "IF(id % 2 = 0, '', NULL) AS html")
+    archives.write_archives(pages, f"{scratch}/warc")
+    files = spark.read.format("binaryFile").load(f"{scratch}/warc").select("length").collect()
+    assert len(files) == 10 and max(r.length for r in files) < 2 * sum(r.length for r in files) / len(files)
+    assert archives.read_archives(spark, f"{scratch}/warc").select("page").distinct().count() == 1000
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     # An invented conversation: call b needs c's result, which comes later; d and e need each other.
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 9, None, None)], "conv_id long, turn long, role string, text string")
