@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import archives, block_names, language, mixing, ngram_join, packing, syncmers, toxicity, url_rules
+from duebook.llm import archives, ball_tree, block_names, hard_negatives, language, mixing, ngram_join, packing, pivot_clusters, syncmers, toxicity, url_rules
+from duebook.llm.vectors import usable, whole
 from duebook.session import scratch_path
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -79,3 +80,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 3) == 1
     model = language.fit(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _whole_vectors(spark: SparkSession, data_dir: str, factor: int) -> DataFrame:
+    """The usable embeddings, scaled to integers."""
+    rows = _table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    return rows.withColumn("embedding", whole(F.col("embedding"), factor))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    rows = _whole_vectors(spark, data_dir, 1024)
+    return ball_tree.top_rows(rows, rows.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings of 64 components in 16 clusters, with each cluster's spread."""
+    rows = _whole_vectors(spark, data_dir, 64).where(F.size("embedding") == 64)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return pivot_clusters.cluster(rows).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row counts under the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _whole_vectors(spark, data_dir, 256).withColumn("label", label)
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
