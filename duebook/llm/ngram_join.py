@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.graph import components
-from duebook.llm.words import mix, shingle_sets, slices
+from duebook.llm.words import mix, return_memory, shingle_sets, slices
 from duebook.session import bounded_broadcast, ship_package, store
 
 # Documents (and shingles) of one signature tree.
@@ -207,7 +207,7 @@ def _profiles(docs: DataFrame, words: int, percent: int, common) -> DataFrame:
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2000):
+        for batch in slices(batches, 1000):
             sets = shingle_sets(batch.column(1), words)
             ids = batch.column(0).fill_null(0).to_numpy()
             keys = [candidate_keys(s, percent, *common.value) if known else s[:0] for s, known in zip(sets, batch.column(0).is_valid().to_pylist())]
@@ -258,6 +258,8 @@ def _tree_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -
         order = np.lexsort((ids, group))
         starts = np.concatenate([[True], np.diff(group[order]) != 0])
         first = ids[order][np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+        del sets
+        return_memory()
         return pa.table({"a": ids[order], "b": first})
 
     rows = docs.join(bounded_broadcast(members), "id")

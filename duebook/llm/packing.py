@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.words import return_memory
 from duebook.session import ship_package
 
 TIERS = (2048, 1024, 512, 256)
@@ -210,6 +211,9 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, end_id: int =
                     held = sum(length for length, _, _ in packer.held)
                 n += 1
         yield from batches_of(packer.finish())
+        rests.clear()
+        tokenizer.clear()
+        return_memory()
 
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", "step_group"]
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(pack, f"`{id_col}` {id_type.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, tier int, step_group long")

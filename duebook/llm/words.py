@@ -8,6 +8,7 @@ are taken over about a million bytes at a time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,11 +80,21 @@ class Words:
         return out
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as a Python worker stays alive between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into smaller ones."""
+    """Cut record batches into smaller ones; memory freed meanwhile is returned after each batch."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        del batch
+        return_memory()
 
 
 def words_of(texts: pa.Array, separators: np.ndarray) -> Words:
