@@ -32,7 +32,7 @@ def canonical(value) -> str:
 def _is(value, kind: str) -> bool:
     if kind in ("number", "integer"):
         number = isinstance(value, (int, float)) and not isinstance(value, bool)
-        return number and (kind == "number" or float(value).is_integer())
+        return number and (kind == "number" or isinstance(value, int) or value.is_integer())
     return isinstance(value, _TYPES[kind])
 
 
@@ -64,19 +64,32 @@ def _references(value) -> Iterator[str]:
             yield from _references(v)
 
 
+def read_arguments(arguments: str | None, schema: str | None) -> tuple[str, list[str], list[str]]:
+    """A call's arguments in canonical form, what is wrong with them, and the calls they refer to.
+
+    Arguments that cannot be read, are nested too deeply or hold half a surrogate pair become a
+    JSON string of their text.
+    """
+    try:
+        value = json.loads(arguments or "")
+        text = canonical(value)
+        text.encode()
+        after = sorted(set(_references(value)))
+    except (ValueError, RecursionError) as broken:
+        reason = "nested too deeply" if isinstance(broken, RecursionError) else "not Unicode" if isinstance(broken, UnicodeError) else "not JSON"
+        return canonical(arguments), [f"$: {reason}"], []
+    if schema is None:
+        return text, ["unknown tool"], after
+    try:
+        return text, violations(value, json.loads(schema)), after
+    except (ValueError, RecursionError, TypeError, AttributeError, KeyError):
+        return text, ["unusable schema"], after
+
+
 def _read_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parse and validate each call: arguments in canonical form, problems, calls referred to."""
     for batch in batches:
-        out = []
-        for arguments, schema in zip(batch.column("arguments").to_pylist(), batch.column("schema").to_pylist()):
-            try:
-                value = json.loads(arguments or "")
-                text = canonical(value)
-            except ValueError:
-                out.append((canonical(arguments), ["$: not JSON"], []))
-                continue
-            problems = ["unknown tool"] if schema is None else violations(value, json.loads(schema))
-            out.append((text, problems, sorted(set(_references(value)))))
+        out = [read_arguments(*call) for call in zip(batch.column("arguments").to_pylist(), batch.column("schema").to_pylist())]
         strings = pa.list_(pa.string())
         columns = [pa.array([row[k] for row in out], t) for k, t in enumerate((pa.string(), strings, strings))]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("conv_id", "turn", "call_id", "tool")), *columns],
@@ -89,7 +102,8 @@ def _write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = []
         for step, call_id, role, content in zip(*(batch.column(c).to_pylist() for c in ("step", "call_id", "role", "content"))):
             if step == 1:
-                lines.append(canonical({"arguments": json.loads(content), "id": call_id, "role": "assistant", "tool": role}))
+                rest = canonical({"id": call_id, "role": "assistant", "tool": role})
+                lines.append(f'{{"arguments":{content},{rest[1:]}')
             else:
                 lines.append(canonical({"content": content, "role": role} | ({"id": call_id} if step else {})))
         names = ["conv_id", "turn", "depth", "step", "call_id", "problems"]
@@ -131,7 +145,7 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
       ``tool``, ``arguments`` (JSON text, in which ``$result:ID`` refers to another call of the
       conversation); ``results``: ``conv_id``, ``call_id``, ``content``; ``tools``: ``tool``, ``schema`` (JSON).
     * Returns ``conv_id``, ``turn``, ``depth``, ``step`` (0 turn, 1 call, 2 result), ``call_id``,
-      ``problems`` (of calls: broken schema, unknown tool, missing result, circular reference; of
+      ``problems`` (of calls: unreadable arguments, broken or unusable schema, unknown tool, missing result, circular reference; of
       results: ``surplus result``, ``no call``) and ``line``.
 
     Every turn, call and result is kept, repeated ones too. A result stands behind its call. If
