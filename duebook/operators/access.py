@@ -26,7 +26,11 @@ def access_audit(requests: DataFrame, roster: DataFrame, suffixes: Iterable[str]
     typed = requests.select("request_id", "requested_at", email.alias("email"))
     if lookup is None:
         lookup = bounded_broadcast(first_entries(roster).select("email", "name", "role").withColumn("_hit", F.lit(True)))
-    joined = typed.join(lookup, "email", "left")
+    return decisions(typed.join(lookup, "email", "left"), suffixes, admin_email)
+
+
+def decisions(joined: DataFrame, suffixes: Iterable[str] = config.ALLOWED_SUFFIXES, admin_email: str = config.ADMIN_EMAIL) -> DataFrame:
+    """Decide requests that carry the roster row of their address; ``_hit`` is null without one."""
     valid = has_allowed_suffix("email", tuple(suffixes))
     granted = valid & F.col("_hit").isNotNull()
     outcome = F.when(~valid, "invalid_domain").when(~granted, "not_authorized").otherwise("granted")

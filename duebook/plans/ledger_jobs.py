@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import config
-from duebook.operators import aging, audits, clean, history, payments, reports, summary
+from duebook.operators import aging, audits, clean, history, payments, reports, summary, vendors
 from duebook.session import bounded_broadcast, scratch_path, store
 from duebook.sources import sinks, tables
 from duebook.sources.ledger import ledger_scan as scan
@@ -297,6 +297,11 @@ def supplier_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.supplier_number_variants(cleaned(spark, data_dir))
 
 
+def vendor_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier numbers and vendor names grouped by the real vendor they belong to."""
+    return vendors.vendor_entities(cleaned(spark, data_dir))
+
+
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items delivered more than once."""
     return audits.repeated_line_audit(tables.read_table(spark, data_dir, "ap_line_items"))

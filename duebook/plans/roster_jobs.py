@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import config
-from duebook.operators import access, roster
+from duebook.operators import access, roster, roster_history
 from duebook.session import path_exists, scratch_path
 from duebook.sources import tables
 
@@ -128,3 +128,9 @@ def denied_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily login decisions by outcome with distinct addresses."""
     return access.access_outcomes_daily(_audit(spark, data_dir))
+
+
+def access_decisions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each login attempt was decided at the time, by the roster as edited up to that moment."""
+    requests, changes = (tables.read_table(spark, data_dir, t) for t in ("access_requests", "roster_changes"))
+    return roster_history.access_decisions_replay(requests, _roster(spark, data_dir), changes).drop("requested_at")
