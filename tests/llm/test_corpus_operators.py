@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.llm import archives, block_names, graph, language, mixing, ngram_join, packing, syncmers, tool_calls, toxicity, url_rules
+from duebook.llm import archives, block_names, language, mixing, ngram_join, packing, syncmers, tool_calls, toxicity, url_rules
+from duebook.operators import graph
 
 SCHEMA = "doc_id long, text string, source string, row string, name string"
 
