@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from duebook import config
 from duebook.operators import aging, audits, clean, history, payments, reports, summary, vendors
 from duebook.session import bounded_broadcast, scratch_path, store
-from duebook.sources import sinks, tables
+from duebook.sources import csv_export, sinks, tables
 from duebook.sources.ledger import ledger_scan as scan
 
 
@@ -263,6 +263,14 @@ def report_sink(spark: SparkSession, data_dir: str, run_date: dt.date | None = N
     return sinks.read_run(spark, out_root, run_date)
 
 
+def report_export(spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_root: str | None = None) -> DataFrame:
+    """Every ledger's reports as CSV files with headings and formatted amounts, read back."""
+    run_date = run_date or _today()
+    out_root = out_root or scratch_path(spark, "report-export")
+    csv_export.write_export(report_bundle(spark, data_dir), out_root, run_date)
+    return csv_export.read_export(spark, out_root, run_date)
+
+
 def report_table_upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None,
                         table_path: str | None = None) -> DataFrame:
     """Build the stored report table from rows loaded before ``cutoff``, then replace the
