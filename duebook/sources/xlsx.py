@@ -10,19 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import lzma
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import ParseError, iterparse
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook import config
-from duebook.session import ship_package
+from duebook.session import bounded_broadcast, ship_package, store
 
 HEADERS = tuple(h for h, _ in config.SOURCE_HEADERS)
 
@@ -215,78 +219,70 @@ class Workbook:
             yield number, cells
 
 
-def decode(content: bytes) -> tuple[str, list[str], Iterator[tuple[int, list[str | None]]]]:
-    """(first sheet name, missing headers, iterator of (row_number, six texts))."""
-    book = Workbook(content)
-    rows = book.rows()
-    try:
-        _, header = next(rows)
-    except StopIteration:
-        header = {}
-    where = {}
-    for idx, text in sorted(header.items()):
-        if text in HEADERS and text not in where:
-            where[text] = idx
-    missing = [h for h in HEADERS if h not in where]
-
-    def data():
-        if missing:
-            return
-        cols = [where[h] for h in HEADERS]
-        for number, cells in rows:
-            yield number - 1, [cells.get(i) for i in cols]
-
-    return book.sheet_name, missing, data()
+# What a damaged, encrypted or foreign file raises while it is opened, inflated or parsed.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ParseError, LookupError, ValueError,
+              RuntimeError, TypeError, AttributeError, OverflowError)
 
+# Rows of a file, and after them one record that says how the file was read.
+_RECORD_SCHEMA = T.StructType([*ROW_SCHEMA.fields, T.StructField("check", T.StructType(CHECK_SCHEMA.fields[1:]))])
 
-# What a damaged or foreign file raises while it is opened, inflated or parsed.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ParseError, KeyError, IndexError, ValueError)
 
-
-def _decode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = list(ROW_SCHEMA.names)
-    for pdf in batches:
-        for path, content in zip(pdf["file_path"], pdf["content"]):
-            try:
-                rows = [[path, number, *values] for number, values in decode(bytes(content))[2]]
-            except UNREADABLE:  # listed by the checks; none of its rows count
-                continue
-            for at in range(0, len(rows), _OUT_ROWS):
-                yield pd.DataFrame(rows[at : at + _OUT_ROWS], columns=names)
-
-
-def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = list(CHECK_SCHEMA.names)
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["file_path"], pdf["content"]):
-            try:
-                book = Workbook(bytes(content))
-                sheet = book.sheet_name
-                rows = book.rows()
-                first = next(rows, None)
-                header = first[1] if first else {}
-                present = {t for t in header.values() if t is not None}
-                missing = [h for h in HEADERS if h not in present]
-                count = sum(1 for _ in rows)
-                error = ("missing required column(s): " + ", ".join(missing)) if missing else None
-                out.append([path, sheet, count, missing, not missing, error])
-            except UNREADABLE as exc:
-                out.append([path, None, None, list(HEADERS), False, f"unreadable workbook: {exc}"])
-        yield pd.DataFrame(out, columns=names)
+def decode(path: str, content: bytes) -> Iterator[tuple]:
+    """The records of one file: its data rows if it has all headers, then its check."""
+    sheet, count, missing = None, 0, list(HEADERS)
+    try:
+        book = Workbook(content)
+        sheet = book.sheet_name
+        rows = book.rows()
+        _, header = next(rows, (0, {}))
+        where: dict[str, int] = {}
+        for column, text in sorted(header.items()):
+            if text in HEADERS:
+                where.setdefault(text, column)
+        missing = [h for h in HEADERS if h not in where]
+        for number, cells in rows:
+            count += 1
+            if not missing:
+                yield path, number - 1, *(cells.get(where[h]) for h in HEADERS), None
+        error = ("missing required column(s): " + ", ".join(missing)) if missing else None
+        check = (sheet, count, missing, not missing, error)
+    except UNREADABLE as exc:
+        check = (None, None, list(HEADERS), False, f"unreadable workbook: {exc}")
+    yield path, None, *[None] * len(HEADERS), dict(zip(CHECK_SCHEMA.names[1:], check))
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = to_arrow_schema(_RECORD_SCHEMA)
+    for batch in batches:
+        records = (r for path, content in zip(*batch.columns) for r in decode(path.as_py(), content.as_py() or b""))
+        while part := list(islice(records, _OUT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), kinds)], schema=kinds)
+
+
+def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode every file once: its raw ledger rows, and how each file was read.
+
+    ``files`` has ``file_path``, a key, and ``content``, the whole file. The rows are
+    ``file_path``, ``row_number`` and the six aging columns as text; the checks hold the first
+    sheet's name, its number of data rows, missing required headers and an error text. A file that cannot
+    be read to its end, or lacks a header, gives a check but no rows, and others go on. Both
+    results come from one stored table, so a file's rows are never held together in memory.
+    """
+    ship_package(files.sparkSession)
+    records = store(files.select("file_path", "content").mapInArrow(_decode_files, _RECORD_SCHEMA), "decoded-workbooks")
+    checks = records.where("check IS NOT NULL").select("file_path", "check.*")
+    rejected = bounded_broadcast(checks.where("NOT ok").select("file_path"))
+    return records.where("check IS NULL").drop("check").join(rejected, "file_path", "left_anti"), checks
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:
-    """Decoded raw ledger rows of every file: ``file_path``, ``row_number`` and the six
-    aging columns as text. ``files`` has ``file_path`` and ``content`` (the whole file)."""
-    ship_package(files.sparkSession)
-    return files.select("file_path", "content").mapInPandas(_decode_rows, ROW_SCHEMA)
+    """The raw ledger rows of every file (see :func:`read_workbooks`)."""
+    return read_workbooks(files)[0]
 
 
 def workbook_checks(files: DataFrame) -> DataFrame:
-    """Per file: first sheet name, data rows, missing required headers and an error text."""
-    ship_package(files.sparkSession)
-    return files.select("file_path", "content").mapInPandas(_check_files, CHECK_SCHEMA)
+    """How each file was read (see :func:`read_workbooks`)."""
+    return read_workbooks(files)[1]
 
 
 def binary_files(spark, folder: str, pattern: str = "*.xlsx") -> DataFrame:

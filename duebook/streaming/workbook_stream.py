@@ -48,12 +48,9 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     if path_exists(spark, checks_root):
         seen = spark.read.parquet(checks_root).where(f"batch < {batch_id}").select("file_path")
         files = files.join(seen, "file_path", "left_anti")
-    files = files.persist()
-    try:
-        xlsx.workbook_checks(files).write.mode("overwrite").parquet(f"{checks_root}/batch={batch_id}")
-        xlsx.workbook_rows(files).write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id}")
-    finally:
-        files.unpersist()
+    rows, checks = xlsx.read_workbooks(files)
+    checks.write.mode("overwrite").parquet(f"{checks_root}/batch={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id}")
 
 
 def start_ingest(files: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -69,3 +69,40 @@ def test_damaged_sheet_leaves_other_files_alone(spark):
     both = files.unionByName(spark.createDataFrame([("cut.xlsx", dt.datetime(2024, 7, 1), cut.getvalue())], files.schema))
     assert {r.file_path for r in xlsx.workbook_rows(both).collect()} == {"good.xlsx"}
     assert {r.file_path: r.error is None for r in xlsx.workbook_checks(both).collect()} == {"good.xlsx": True, "cut.xlsx": False}
+
+
+def locked(content):
+    """The workbook with every entry marked as encrypted, as a password-protected archive has it (made for the test)."""
+    data = bytearray(content)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = data.find(mark)
+        while at >= 0:
+            data[at + flags] |= 1
+            at = data.find(mark, at + 4)
+    return bytes(data)
+
+
+def test_unreadable_files_are_listed_and_others_read(spark):
+    good = _files(spark).where("file_path = 'good.xlsx'")
+    content = bytes(good.first().content)
+    bad = {"locked.xlsx": locked(content), "empty.xlsx": b"", "none.xlsx": None, "cut.xlsx": content[: len(content) // 2]}
+    files = good.unionByName(spark.createDataFrame([(name, None, c) for name, c in bad.items()], good.schema)).coalesce(1)
+    rows, checks = xlsx.read_workbooks(files)
+    assert {r.file_path for r in rows.collect()} == {"good.xlsx"} and rows.count() == 3
+    found = {r.file_path: r.error for r in checks.collect()}
+    assert found.pop("good.xlsx") is None and set(found) == set(bad) and all(e.startswith("unreadable workbook") for e in found.values())
+    assert "password" in found["locked.xlsx"] or "encrypted" in found["locked.xlsx"]
+
+
+def test_each_file_is_decoded_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    files = _files(spark)
+    counted = files.mapInArrow(count, files.schema)
+    workbook_jobs.workbook_aging_reports(spark, "", run_date=dt.date(2024, 7, 2), out_root=scratch, files=counted).collect()
+    assert reads.value == 4
