@@ -3,20 +3,23 @@
 Progress lives in each query's checkpoint folder, so a stopped query restarts where it
 left off. Outputs are written so that a replayed micro-batch replaces its own earlier
 output instead of adding to it: the file sink's commit log for the cleaned table, and
-per-batch folders (overwritten on replay) inside ``foreachBatch``.
+state slots (overwritten on replay, see :mod:`duebook.streaming.state`) inside ``foreachBatch``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook import config
 from duebook.operators import aging, audits, clean, reports
 from duebook.session import bounded_broadcast
 from duebook.sources import sinks, tables
+from duebook.streaming.state import StreamState
+
+# Sums of amounts; wide enough to be summed again whenever batches are merged.
+SUM_TYPE = "decimal(38,4)"
 
 
 def line_item_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -45,46 +48,27 @@ def start_ingest(items: DataFrame, table_path: str, checkpoint: str, available_n
     return writer.start()
 
 
-# Folders that each batch's state is spread over, by ledger.
-STATE_BUCKETS = 64
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("ledger_id"), F.lit(STATE_BUCKETS)).cast("int")
-
+def _merged_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*aging.due_keys()).agg(F.sum("amount").cast(SUM_TYPE).alias("amount"))
 
-def _replace_batch(state: DataFrame, path: str) -> None:
-    """Write a batch's state; a replayed batch replaces what it wrote before."""
-    state = state.withColumn("bucket", _bucket())
-    state.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
-
-def _state_of(touched: DataFrame, like: DataFrame, root: str) -> DataFrame:
-    """The state of all batches, with the columns of ``like``, for the ``touched`` ledgers.
-
-    Only the folders of their buckets are read.
-    """
-    buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
-    schema = T.StructType([*like.schema, T.StructField("bucket", T.IntegerType())])
-    state = touched.sparkSession.read.schema(schema).parquet(root).where(F.col("bucket").isin(buckets))
-    return state.join(bounded_broadcast(touched), "ledger_id", "left_semi")
+def _merged_as_of(as_of: DataFrame) -> DataFrame:
+    return as_of.groupBy("ledger_id").agg(F.max("as_of").alias("as_of"))
 
 
 def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_path: str) -> None:
     cleaned = cleaned_stream(batch)
-    # 1. Keep this batch's partial state, overwritten if the batch is replayed: amounts summed
-    #    per vendor line, account and payment date (all a report needs), and each ledger's
-    #    latest posting date over all its rows.
+    # 1. Keep this batch's state: amounts summed per vendor line, account and payment date (all
+    #    a report needs), and each ledger's latest posting date over all its rows.
     scoped = cleaned.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
-    new_sums, new_as_of = aging.sum_by_due_date(scoped), aging.as_of_date(cleaned)
-    _replace_batch(new_sums, f"{state_root}/sums/batch={batch_id}")
-    _replace_batch(new_as_of, f"{state_root}/as_of/batch={batch_id}")
-    # 2. For every ledger this batch touched, merge the partial state of all batches and
-    #    rebuild its reports; a later posting date moves the as-of date of the whole ledger.
-    touched = batch.select("ledger_id").distinct()
-    sums = _state_of(touched, new_sums, f"{state_root}/sums").groupBy(*aging.due_keys()).agg(F.sum("amount").alias("amount"))
-    as_of = _state_of(touched, new_as_of, f"{state_root}/as_of").groupBy("ledger_id").agg(F.max("as_of").alias("as_of"))
-    bundle = reports.report_bundle(aging.age_amounts(sums, bounded_broadcast(as_of)))
+    sums, as_of = StreamState(f"{state_root}/sums", _merged_sums), StreamState(f"{state_root}/as_of", _merged_as_of)
+    new_sums = sums.add(batch_id, _merged_sums(scoped))
+    new_as_of = as_of.add(batch_id, aging.as_of_date(cleaned))
+    # 2. Rebuild the reports of every ledger that this batch touched from the merged state; a
+    #    later posting date moves the as-of date of the whole ledger.
+    touched = new_as_of.select("ledger_id")
+    dates = as_of.of_ledgers(batch_id, touched, new_as_of.schema)
+    bundle = reports.report_bundle(aging.age_amounts(sums.of_ledgers(batch_id, touched, new_sums.schema), bounded_broadcast(dates)))
     _dynamic_overwrite(bundle, reports_path)
 
 
@@ -111,10 +95,10 @@ def _dynamic_overwrite(df: DataFrame, path: str) -> None:
 
 def _refresh_late_lines(batch: DataFrame, batch_id: int, loads_root: str, table_path: str,
                         lateness_hours: int) -> None:
-    new_loads = batch.select("ledger_id", "loaded_at")
-    _replace_batch(new_loads, f"{loads_root}/batch={batch_id}")
-    loads = _state_of(batch.select("ledger_id").distinct(), new_loads, loads_root)
-    _dynamic_overwrite(audits.late_line_audit(loads, lateness_hours), table_path)
+    loads = StreamState(loads_root, lambda rows: rows)
+    new = loads.add(batch_id, batch.select("ledger_id", "loaded_at"))
+    touched = loads.of_ledgers(batch_id, new.select("ledger_id").distinct(), new.schema)
+    _dynamic_overwrite(audits.late_line_audit(touched, lateness_hours), table_path)
 
 
 def start_late_line_audit(items: DataFrame, loads_root: str, table_path: str, checkpoint: str,
