@@ -38,3 +38,45 @@ def vendor_entities(cleaned: DataFrame) -> DataFrame:
     about = placed.groupBy("entity").agg(F.min(F.struct(*PAIR)).alias("first"), F.count("*").alias("pairs"))
     return placed.join(bounded_broadcast(about), "entity").select(
         *PAIR, F.col("first.supplier").alias("entity_supplier"), F.col("first.vendor_name").alias("entity_name"), "pairs")
+
+
+def _pieces(name: str, edits: int) -> F.Column:
+    """Keys of a name cut into ``edits`` + 1 pieces: its length, each piece's place and text."""
+    length = F.length(name)
+    cut = lambda i: F.floor(length * i / (edits + 1))
+    return F.array(*[F.xxhash64(length, F.lit(i), F.substring(name, cut(i) + 1, cut(i + 1) - cut(i))) for i in range(edits + 1)])
+
+
+def _nearby_pieces(name: str, edits: int) -> F.Column:
+    """The keys under which a name that is at most ``edits`` shorter, and as many edits away, has a piece in common."""
+    keys = []
+    for less in range(edits + 1):
+        length = F.length(name) - less
+        cut = lambda i: F.floor(length * i / (edits + 1))
+        for i in range(edits + 1):
+            for shift in range(-edits, edits + 1):
+                start, size = cut(i) + shift, cut(i + 1) - cut(i)
+                inside = (length >= 0) & (start >= 0) & (start + size <= F.length(name))
+                keys.append(F.when(inside, F.xxhash64(length, F.lit(i), F.substring(name, start + 1, size))))
+    return F.array_distinct(F.array_compact(F.array(*keys)))
+
+
+def vendor_name_typos(cleaned: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of vendor names that differ by at most ``max_edits`` characters inserted, deleted or replaced.
+
+    Names are compared without surrounding white space and in lower case; empty and missing ones
+    are left out. Returns (name_a, name_b, edits, suppliers_a, suppliers_b), the smaller name first.
+
+    So many edits leave one of ``max_edits`` + 1 pieces of the shorter name whole, at most that
+    many places away. Names meet under such a piece only, whatever their length, and the exact
+    distance is part of the join's condition, so no other pairs leave it.
+    """
+    named = cleaned.select(comparable_name().alias("name"), "supplier").where(~F.col("name").isin("", config.DEFAULT_VENDOR_NAME.lower()))
+    names = store(named.distinct().groupBy("name").agg(F.sort_array(F.collect_list("supplier")).alias("suppliers")), "vendor-names")
+    short = names.select(F.col("name").alias("a"), F.explode(F.array_distinct(_pieces("name", max_edits))).alias("key"))
+    long = names.select(F.col("name").alias("b"), F.explode(_nearby_pieces("name", max_edits)).alias("key"))
+    once = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
+    near = F.levenshtein("a", "b", max_edits)
+    found = short.join(long, (short["key"] == long["key"]) & once & (near >= 0)).select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), near.alias("edits")).distinct()
+    who = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("suppliers").alias(f"suppliers_{side}"))
+    return found.join(who("a"), "name_a").join(who("b"), "name_b").select("name_a", "name_b", "edits", "suppliers_a", "suppliers_b")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import config
-from duebook.operators import aging, audits, clean, history, payments, reports, summary, vendors
+from duebook.operators import aging, allocation, audits, clean, history, payments, reports, summary, vendors
 from duebook.session import bounded_broadcast, scratch_path, store
 from duebook.sources import csv_export, sinks, tables
 from duebook.sources.ledger import ledger_scan as scan
@@ -310,6 +310,11 @@ def vendor_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.vendor_entities(cleaned(spark, data_dir))
 
 
+def vendor_name_typos(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Vendor names that differ by a typo, with the suppliers that use them."""
+    return vendors.vendor_name_typos(cleaned(spark, data_dir), max_edits)
+
+
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items delivered more than once."""
     return audits.repeated_line_audit(tables.read_table(spark, data_dir, "ap_line_items"))
@@ -385,6 +390,11 @@ def stale_prepayments(spark: SparkSession, data_dir: str, threshold_days: int =
     return payments.stale_prepayments(aged(spark, data_dir), threshold_days)
 
 
+def prepayment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoices each supplier's prepayments pay for, oldest first, and what stays open."""
+    return allocation.prepayment_allocation(cleaned(spark, data_dir))
+
+
 def cash_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, current payables that are overdue or fall due in each coming week."""
     current = _current_ledgers(spark, data_dir)
