@@ -84,8 +84,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Other columns are ignored.
     """
     rows = text_names(docs, id_col, text_col, **options).groupBy("id", "text_sha256", "long", "name").agg(F.count("*").alias("rows"))
-    groups = rows.groupBy("long", "name").agg(F.min("id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    each = rows.join(groups, ["long", "name"]).withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    groups = rows.groupBy("long", "name").agg(F.min("id").alias("keep_id"), F.sum("rows").alias("group_size"), F.count("*").alias("ids"))
+    # Only groups of several ids are looked up; most texts are alone, and a common one stays spread over its tasks.
+    several = bounded_broadcast(store(groups.where("ids > 1").drop("ids"), "repeated-texts"))
+    told = rows.join(several, ["long", "name"], "left")
+    each = told.select("id", "text_sha256", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                       F.coalesce("group_size", "rows").alias("group_size"), F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("row"))
     kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("row") == 1)
     return each.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 

@@ -51,6 +51,8 @@ BLOCK_SHINGLES = TREE_SHINGLES // 2
 # Bits of a block's bitmap at most, and of all bitmaps together (about).
 BLOCK_BITS = 1 << 20
 ALL_BITS = 1 << 29
+# Sets keys that stand for a document apart from those of shingles.
+_STAND_IN = 0x5D0C
 _LEAF = 16
 _FAN_OUT = 8
 
@@ -194,35 +196,43 @@ def _set_digest(s: np.ndarray) -> bytes:
     return np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)]).tobytes()
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    first = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    return pa.ListArray.from_arrays(first, pa.array(np.concatenate(values).view(np.int64)))
+def _profiles(docs: DataFrame, words: int) -> DataFrame:
+    """Per document the size of its set and a digest of it."""
 
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column(1), words)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_digest, sets), pa.binary())], ["id", "n", "digest"])
+
+    return docs.mapInArrow(profile, "id long, n long, digest binary")
 
-def _profiles(docs: DataFrame, words: int, percent: int, common) -> DataFrame:
-    """Per document its size, a digest of its set, its keys, and documents that it is tied to.
 
-    Documents that stand near each other and share a key are tied at once, and only the first
-    passes the key on. So a key that very many documents share makes few rows.
+def _keyed(docs: DataFrame, words: int, percent: int, common) -> DataFrame:
+    """The keys of each document, as rows of (id, key).
+
+    Of documents that stand near each other and share a key, only the first passes it on; the
+    others get a key that stands for that document. So a key that very many documents share
+    makes few rows.
     """
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1000):
-            sets = shingle_sets(batch.column(1), words)
-            ids = batch.column(0).fill_null(0).to_numpy()
-            keys = [candidate_keys(s, percent, *common.value) if known else s[:0] for s, known in zip(sets, batch.column(0).is_valid().to_pylist())]
+            batch = batch.filter(batch.column(0).is_valid())
+            if not batch.num_rows:
+                continue
+            ids = batch.column(0).to_numpy()
+            keys = [candidate_keys(s, percent, *common.value) for s in shingle_sets(batch.column(1), words)]
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            _, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            new = np.zeros(len(owner), dtype=bool)
-            new[first] = True
-            pairs = np.unique(np.stack([owner, owner[first][same]])[:, ~new], axis=1)
-            at = np.arange(1, len(keys))
-            keys = np.split(np.concatenate(keys)[new], np.searchsorted(owner[new], at))
-            ties = np.split(ids[pairs[1]], np.searchsorted(pairs[0], at))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_digest, sets), pa.binary()), _lists(keys), _lists(ties)],
-                                             ["id", "n", "digest", "keys", "ties"])
+            keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            later = np.ones(len(owner), dtype=bool)
+            later[first] = False
+            pairs = np.unique(np.stack([owner, owner[first][same]])[:, later], axis=1)
+            heads = np.unique(pairs[1])
+            stand_in = lambda rows: mix(mix(ids[rows].astype(np.uint64)) ^ np.uint64(_STAND_IN))
+            out = np.concatenate([owner[first], pairs[0], heads]), np.concatenate([keys, stand_in(pairs[1]), stand_in(heads)])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[out[0]]), pa.array(out[1].view(np.int64))], ["id", "key"])
 
-    return docs.mapInArrow(profile, "id long, n long, digest binary, keys array<long>, ties array<long>")
+    return docs.mapInArrow(keys_of, "id long, key long")
 
 
 def _widespread(docs: DataFrame, words: int):
@@ -274,11 +284,9 @@ def _split(members: DataFrame) -> DataFrame:
     return members.join(size, "cluster").withColumn("tree", own).withColumn("shared", shared & (F.col("trees") > 1))
 
 
-def _clusters(profiles: DataFrame, copies: DataFrame) -> DataFrame:
+def _clusters(keyed: DataFrame, profiles: DataFrame, copies: DataFrame) -> DataFrame:
     """Documents that shared keys connect, dealt to trees; of equal sets only the first document."""
-    keyed = profiles.select("id", F.explode("keys").alias("key"))
-    shared = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a != b")
-    ties = shared.unionByName(profiles.select(F.col("id").alias("a"), F.explode("ties").alias("b"))).distinct()
+    ties = keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a != b").distinct()
     for end in ("a", "b"):
         ties = ties.join(bounded_broadcast(copies.select(F.col("id").alias(end), "first")), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
     clusters = components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
@@ -320,16 +328,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     widespread = _widespread(docs, words)
-    profiles = store(_profiles(docs, words, percent, widespread), "shingle-profiles")
+    profiles = store(_profiles(docs, words), "shingle-profiles")
     sized = profiles.where("id IS NOT NULL AND n > 0")
 
-    first = sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = store(sized.select("id", "digest").join(first, "digest").where("id != first").groupBy("id").agg(F.min("first").alias("first")), "shingle-copies")
-    members = _clusters(profiles, copies)
+    first = store(sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "repeated-sets")
+    copies = store(sized.select("id", "digest").join(bounded_broadcast(first), "digest").where("id != first").groupBy("id").agg(F.min("first").alias("first")), "shingle-copies")
+    members = _clusters(_keyed(docs, words, percent, widespread), profiles, copies)
     large = members.where("trees > 1")
     if not large.isEmpty():
-        again = store(_profiles(_with_partners(docs, large, words, percent), words, percent, widespread), "shingle-profiles")
-        members = members.where("trees = 1").unionByName(_clusters(again, copies))
+        again = _keyed(_with_partners(docs, large, words, percent), words, percent, widespread)
+        members = members.where("trees = 1").unionByName(_clusters(again, profiles, copies))
     members = members.withColumn("label", F.col("id"))
     every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
     dealt = members.where("NOT shared").select("id", "label", "cluster", "tree").unionByName(
