@@ -18,6 +18,9 @@ from duebook import config
 SURROUNDING_SPACE = r"(?U)\A\s+|\s+\z"
 # A plain decimal number: optional sign, ASCII digits with an optional point, optional exponent.
 PLAIN_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number as people write it: digits, perhaps in groups of three, with at most one sign or parentheses.
+_DIGITS = r"(([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?|\.[0-9]+)"
+WRITTEN_NUMBER = rf"\A([+-]?{_DIGITS}|{_DIGITS}-|\({_DIGITS}\))\z"
 # Account text made of ASCII digits with at most one point and at least one digit.
 NUMERIC_ACCOUNT = r"\A([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # The digits before the point, without leading zeros.
@@ -72,16 +75,27 @@ def _session_zone_has_fixed_offset() -> bool:
     return zone in ("UTC", "GMT", "Z", "Etc/UTC", "Etc/GMT") or zone.startswith(("+", "-", "UTC+", "UTC-", "GMT+", "GMT-"))
 
 
-def coerce_amount(c: Column | str) -> Column:
-    """The amount as ``decimal(20,4)``; text that is not a plain number, or does not fit, is 0."""
+def plain_amount(c: Column | str) -> Column:
+    """The amount as ``decimal(20,4)``; null if the text is not a plain number or does not fit."""
     c = _col(c)
     # Fast path: most amounts are already plain numbers; only the rest pay for the strip.
     stripped = strip_space(c)
-    number = (
+    return (
         F.when(c.rlike(PLAIN_NUMBER), c.try_cast(config.AMOUNT_TYPE))
         .when(stripped.rlike(PLAIN_NUMBER), stripped.try_cast(config.AMOUNT_TYPE))
     )
-    return F.coalesce(number, F.lit(0).cast(config.AMOUNT_TYPE))
+
+
+def coerce_amount(c: Column | str) -> Column:
+    """The amount as ``decimal(20,4)``; text that is not a plain number, or does not fit, is 0."""
+    return F.coalesce(plain_amount(c), F.lit(0).cast(config.AMOUNT_TYPE))
+
+
+def meant_amount(c: Column | str) -> Column:
+    """The amount of a text as people write it: with thousands separators, a trailing minus or in parentheses."""
+    text = strip_space(c)
+    value = F.regexp_replace(text, "[-+(),]", "").try_cast(config.AMOUNT_TYPE)
+    return F.when(text.rlike(WRITTEN_NUMBER), F.when(text.rlike(r"\A[-(]|-\z"), -value).otherwise(value)).cast(config.AMOUNT_TYPE)
 
 
 def is_plain_number(c: Column | str) -> Column:

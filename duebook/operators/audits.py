@@ -145,3 +145,14 @@ def currency_consistency_audit(resolved: DataFrame, items: DataFrame) -> DataFra
         "ledger_id", "upload_currency", lines.alias("line_currencies"),
         (lines == F.array(F.col("upload_currency"))).alias("consistent"),
     )
+
+
+def zeroed_amounts(aged: DataFrame) -> DataFrame:
+    """Lines of the report accounts that count as zero because of how their amount is written.
+
+    ``aged`` is the aged ledger with ``amount_local`` as stored. ``amount_meant`` is the amount
+    behind thousands separators, a trailing minus or parentheses, and null for other text.
+    """
+    text = fn.null_tokens("amount_local")
+    lost = aged.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS) & text.isNotNull() & fn.plain_amount(text).isNull())
+    return lost.select("ledger_id", "row_no", "supplier", "vendor_name", "gl_account", "aging_bucket", "amount_local", fn.meant_amount("amount_local").alias("amount_meant"))

@@ -154,3 +154,23 @@ def current_company_aging(uploads: DataFrame, ap: DataFrame) -> DataFrame:
     joined = ap.join(current, "ledger_id", "inner")
     return joined.select("company_code", "ledger_id", "supplier", "vendor_name",
                          *config.BUCKET_COLUMNS, "total_balance")
+
+
+def open_item_changes(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Documents that are new, cleared or changed between each ledger and the company's one before.
+
+    ``items`` is the cleaned ledger with ``document_number``, ``history`` the result of
+    :func:`aging_history`. Each line counts for its own ledger and, with the opposite role, for the
+    next one, so both sides meet in one aggregation and no documents are joined.
+    """
+    later = history.where(F.col("previous_ledger_id").isNotNull())
+    roles = later.select("ledger_id", "company_code", F.col("ledger_id").alias("later"), F.lit(True).alias("now")).unionByName(
+        later.select(F.col("previous_ledger_id").alias("ledger_id"), "company_code", F.col("ledger_id").alias("later"), F.lit(False).alias("now")))
+    lines = items.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS)).join(bounded_broadcast(roles), "ledger_id")
+    total = lambda now: F.coalesce(F.sum(F.when(F.col("now") == now, F.col("amount"))), F.lit(0)).cast(config.TOTAL_MONEY_TYPE)
+    documents = lines.groupBy("company_code", F.col("later").alias("ledger_id"), "supplier", "document_number").agg(
+        total(False).alias("previous_amount"), total(True).alias("amount"), F.max("now").alias("_now"), F.min("now").alias("_only_now"))
+    status = F.when(F.col("_only_now"), "new").when(~F.col("_now"), "cleared").when(F.col("amount") != F.col("previous_amount"), "changed")
+    return documents.withColumn("status", status).where("status IS NOT NULL").select(
+        "company_code", "ledger_id", "supplier", "document_number", "status", "previous_amount", "amount",
+        (F.col("amount") - F.col("previous_amount")).cast(config.TOTAL_MONEY_TYPE).alias("change"))

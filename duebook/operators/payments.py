@@ -91,3 +91,23 @@ def vendor_exposure_trend(ap: DataFrame, as_of: DataFrame, uploads: DataFrame) -
         "company_code", "ledger_id", "as_of", "supplier", "total_balance", "overdue_balance", "overdue_change",
         F.sum(F.col("_grows").cast("bigint")).over(streak).alias("growing_uploads"),
     )
+
+
+def payment_proposal(aged: DataFrame, allocated: DataFrame, debit: DataFrame, duplicates: DataFrame, days_ahead: int = 7) -> DataFrame:
+    """Due invoices with what prepayments leave to pay, and the reason to hold one back, if any.
+
+    ``aged`` holds the aged lines of the ledgers to pay, with ``company_code`` and
+    ``document_number``. An invoice is due if it is overdue or its payment date comes at most
+    ``days_ahead`` days after the as-of date. It is held if its vendor owes the company money
+    (``debit``), or if it may be booked twice (``duplicates``).
+    """
+    soon = F.col("payment_date") <= F.col("as_of") + F.make_dt_interval(F.lit(days_ahead))
+    due = (F.col("aging_bucket") != config.BUCKETS[0]) | F.coalesce(soon, F.lit(False))
+    invoices = aged.where((F.col("gl_account") == config.PAYABLES_ACCOUNT) & (F.col("amount") < 0) & due).dropDuplicates(["ledger_id", "row_no"])
+    left = allocated.where("prepayment_row_no IS NULL").select("ledger_id", F.col("invoice_row_no").alias("row_no"), F.col("amount").alias("to_pay"))
+    vendor, booking = ["ledger_id", "supplier", "vendor_name"], ["company_code", "supplier", "amount", "document_number"]
+    marked = (invoices.join(left, ["ledger_id", "row_no"])
+              .join(bounded_broadcast(debit.select(*vendor, F.lit(True).alias("_debit"))), vendor, "left")
+              .join(bounded_broadcast(duplicates.select(*booking, F.lit(True).alias("_twice"))), booking, "left"))
+    hold = F.when(F.col("_debit"), "debit balance").when(F.col("_twice"), "duplicate")
+    return marked.select("company_code", "ledger_id", "row_no", "supplier", "vendor_name", "document_number", "payment_date", "to_pay", hold.alias("hold"))

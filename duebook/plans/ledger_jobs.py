@@ -310,6 +310,11 @@ def vendor_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.vendor_entities(cleaned(spark, data_dir))
 
 
+def zeroed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items whose amount counts as zero because of how it is written, with the amount meant."""
+    return audits.zeroed_amounts(aging.attach_as_of(clean.ledger_clean(raw_ledger(spark, data_dir), carry=("amount_local",))))
+
+
 def vendor_name_typos(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Vendor names that differ by a typo, with the suppliers that use them."""
     return vendors.vendor_name_typos(cleaned(spark, data_dir), max_edits)
@@ -358,6 +363,12 @@ def aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are new, cleared or changed between a company's successive uploads."""
+    items = clean.ledger_clean(tables.read_table(spark, data_dir, "ap_line_items"), carry=("document_number",))
+    return history.open_item_changes(items, store(aging_history(spark, data_dir), "aging-history"))
+
+
 def _current_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_ledgers(tables.read_table(spark, data_dir, "ap_uploads")).checkpoint(eager=True)
 
@@ -401,6 +412,16 @@ def cash_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.cash_requirements(aging.attach_as_of(_current_items(spark, data_dir, current)), current, resolve_eur_rate(spark, data_dir))
 
 
+def payment_proposal(spark: SparkSession, data_dir: str, days_ahead: int = 7) -> DataFrame:
+    """The next payment run: each company's due invoices, what is left to pay, and which to hold back."""
+    items, current = tables.read_table(spark, data_dir, "ap_line_items"), _current_ledgers(spark, data_dir)
+    lines = items.drop("company_code").join(bounded_broadcast(current), "ledger_id")
+    own = store(clean.ledger_clean(lines, carry=("company_code", "document_number")), "current-lines")
+    debit = store(reports.debit_balances(aging.aged_for_reports(own)), "debit-balances")
+    allocated = allocation.prepayment_allocation(own)
+    return payments.payment_proposal(aging.attach_as_of(own), allocated, debit, duplicate_invoices(spark, data_dir), days_ahead)
+
+
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal amounts owed to one supplier under several documents of a company."""
     items = tables.read_table(spark, data_dir, "ap_line_items")
