@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.llm.call_order import call_places
 from duebook.session import bounded_broadcast, ship_package, store
 
 # How arguments refer to the result of another call.
@@ -110,34 +111,6 @@ def _write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(lines, pa.string())], [*names, "line"])
 
 
-def _in_order(calls: DataFrame) -> DataFrame:
-    """Give each call a (turn, depth) after those of all calls that it refers to.
-
-    Calls keep their own turn at depth 0 unless they refer to a later one. Those are moved
-    behind it, round by round, as long as one is out of order. A call on or behind a circle of
-    references has no such place: it keeps the one it got last and is marked ``circular``.
-    """
-    key = ["conv_id", "call_id"]
-    places = calls.groupBy(*key).agg(F.min("turn").alias("turn")).withColumn("depth", F.lit(0)).withColumn("circular", F.lit(False))
-    links = calls.select(*key, F.explode("after").alias("needs")).distinct()
-    links = store(links.join(places.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"], "left_semi"), "call-links")
-    if links.isEmpty():
-        return places
-    places = store(places, "call-places")
-    while True:
-        needed = places.select("conv_id", F.col("call_id").alias("needs"), F.struct("turn", (F.col("depth") + 1).alias("depth")).alias("behind"))
-        least = links.join(needed, ["conv_id", "needs"]).groupBy(*key).agg(F.max("behind").alias("behind"))
-        late = least.join(places.where("NOT circular"), key).where(F.struct("turn", "depth") < F.col("behind"))
-        late = store(late.select(*key, "behind"), "late-calls")
-        if late.isEmpty():
-            return places
-        moved = places.where("depth > 0").groupBy("conv_id").agg(F.count("*").alias("moved"))
-        places = places.join(late, key, "left").join(moved, "conv_id", "left").select(
-            *key, F.coalesce("behind.turn", "turn").alias("turn"), F.coalesce("behind.depth", "depth").alias("depth"),
-            (F.col("circular") | (F.col("behind").isNotNull() & (F.col("depth") > F.coalesce("moved", F.lit(0))))).alias("circular"))
-        places = store(places, "call-places")
-
-
 def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """Turns, tool calls and results as lines of canonical JSON.
 
@@ -159,7 +132,7 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
     asked = calls.select("conv_id", F.col("turn").cast("long").alias("turn"), "call_id", "tool", "arguments").join(bounded_broadcast(known), "tool", "left")
     conversation = calls.schema["conv_id"].dataType.simpleString()
     read = store(asked.mapInArrow(_read_calls, f"conv_id {conversation}, turn long, call_id string, tool string, arguments string, problems array<string>, after array<string>"), "tool-calls")
-    places = _in_order(read.where("call_id IS NOT NULL"))
+    places = call_places(read.where("call_id IS NOT NULL"))
 
     key = ["conv_id", "call_id"]
     results = results.select(*key, "content")
