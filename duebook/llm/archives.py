@@ -32,8 +32,8 @@ SAMPLE_BYTES = 100 * DICTIONARY_BYTES
 HEADER_BYTES = 500
 # Shorter payloads are stored again rather than referred to.
 LEAST_SHARED = 100
-# Payloads with more than one in so many rows are common; there are fewer than this number.
-COMMON_PAYLOADS = 1000
+# Payloads whose records take more than one in so many bytes are common; there are fewer than this number.
+COMMON_PAYLOADS = 200_000
 _LEVEL = 3
 
 
@@ -109,13 +109,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
     total, count = pages.agg(F.sum(F.octet_length(html_col)), F.count("*")).first()
-    archives = max(1, -(-((total or 0) + HEADER_BYTES * count) // ARCHIVE_BYTES))
+    total = (total or 0) + HEADER_BYTES * count
+    archives = max(1, -(-total // ARCHIVE_BYTES))
     shared = rows.where(F.col("size") >= LEAST_SHARED)
-    firsts = store(shared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "shared-payloads")
+    firsts = store(shared.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("rows"), F.max("size").alias("size")).where("rows > 1"), "shared-payloads")
     # A payload that many rows share is looked up before the rows are dealt to archives, so that
     # its rows spread over all of them. So do rows with short payloads, which are never referred
     # to. The others meet in the archive of their digest, which makes this the only shuffle of payloads.
-    common = F.col("rows") * COMMON_PAYLOADS > count
+    common = F.col("rows") * (F.col("size") + HEADER_BYTES) > total / COMMON_PAYLOADS
     dealt = rows.join(F.broadcast(firsts.where(common).select("digest", F.col("first").alias("common"))), "digest", "left")
     repeated = F.col("common").isNotNull() & ~F.col("id").eqNullSafe(F.col("common"))
     dealt = dealt.withColumn("payload", F.when(~repeated, F.col("payload"))).withColumn(

@@ -5,8 +5,8 @@ is an interval of sorted keys. Every URL is looked up under its host and each pa
 that has rules. Keys and rules are sorted together, and one sweep keeps a stack of the nested
 rules whose intervals are open; the top of the stack is the longest rule that fits.
 
-Only distinct URLs are judged. The keys of one domain are dealt over several tasks, each of
-which sees that domain's rules, so a very common host does not end up in one place.
+Only distinct URLs are judged. The keys of one domain are dealt into as many parts as its URLs
+fill, each of which sees that domain's rules, so a very common host does not end up in one place.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from duebook.session import bounded_broadcast, ship_package, store
 
-# Tasks over which the URLs of one domain are dealt.
-DEALT = 64
+# URLs of one domain that are swept together, about; more if the domain has more rules than this.
+SWEPT_URLS = 1000
 
 
 def url_host(url: Column) -> Column:
@@ -74,13 +74,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     urls = pages.select(F.col(url_col).alias("url")).where("url IS NOT NULL").distinct().select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")).where("host != ''")
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    under = urls.select("url", "path", F.explode(parents).alias("domain")).join(bounded_broadcast(rules.select("domain").distinct()), "domain", "left_semi")
+    domains = rules.groupBy("domain").agg(F.count("*").alias("rules"))
+    under = store(urls.select("url", "path", F.explode(parents).alias("domain")).join(bounded_broadcast(domains.select("domain")), "domain", "left_semi"), "ruled-urls")
+    # A part has at least as many URLs as rules, so copies of rules never outnumber the URLs by much.
+    part = F.ceil(F.col("urls") / F.greatest(F.lit(SWEPT_URLS), "rules"))
+    parts_of = store(under.groupBy("domain").agg(F.count("*").alias("urls")).join(domains, "domain").select("domain", part.alias("parts")), "url-parts")
+    parts_of = bounded_broadcast(parts_of)
     key = F.concat(_reversed(F.col("domain")), "path")
-    deal = F.pmod(F.xxhash64("url"), F.lit(DEALT)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1)))
+    deal = F.pmod(F.xxhash64("url"), "parts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     nothing = F.lit(None).cast("string")
-    rows = under.select("domain", deal.alias("deal"), key.alias("key"), nothing.alias("rule"), nothing.alias("verdict"), "url").unionByName(
-        rules.select("domain", every.alias("deal"), key.alias("key"), F.concat("domain", "path").alias("rule"), "verdict", nothing.alias("url")))
+    rows = under.join(parts_of, "domain").select("domain", deal.alias("deal"), key.alias("key"), nothing.alias("rule"), nothing.alias("verdict"), "url").unionByName(
+        rules.join(parts_of, "domain").select("domain", every.alias("deal"), key.alias("key"), F.concat("domain", "path").alias("rule"), "verdict", nothing.alias("url")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(parts, "domain", "deal").sortWithinPartitions("domain", "deal", "key", F.col("rule").asc_nulls_last())
     fitting = ordered.mapInArrow(_sweep, "url string, rule string, verdict string")
@@ -88,7 +93,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     longest = F.struct(F.length("rule"), F.length(F.substring_index("rule", "/", 1)))
     best = fitting.groupBy("url").agg(F.max_by(F.struct("rule", "verdict"), longest).alias("best"))
 
-    row = pages.select(F.struct("*").alias("row"), F.col(url_col).alias("url"))
-    judged = row.join(best, "url", "left")
+    # Rows without a URL are dealt by their other columns; no rule can fit them.
+    others = [f.name for f in pages.schema if f.dataType.typeName() in ("long", "integer", "string")]
+    row = pages.select(F.struct("*").alias("row"), F.col(url_col).alias("url"), F.coalesce(F.col(url_col), F.xxhash64(*others).cast("string")).alias("key"))
+    judged = row.join(best.withColumnRenamed("url", "key"), "key", "left")
     own = [F.col("row")[c].alias(c) for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     return judged.select(*own, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
