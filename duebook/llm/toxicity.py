@@ -195,7 +195,11 @@ def toxic_passages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
 
 
 def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", significance: float = SIGNIFICANCE) -> DataFrame:
-    """The rows of ``docs``, with all of their columns, whose text scores less than 0.5."""
+    """The rows of ``docs``, with all of their columns, whose text scores less than 0.5.
+
+    Null, empty and wordless texts score 0 and stay. Repeated rows are judged alike, and texts
+    of any length are scored whole.
+    """
     ship_package(docs.sparkSession)
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
