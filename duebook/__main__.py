@@ -14,7 +14,7 @@ import datetime as dt
 import inspect
 
 from duebook.plans import ledger_jobs, roster_jobs, stream_jobs, workbook_jobs
-from duebook.session import builder
+from duebook.session import builder, passing_tables
 
 MODULES = (ledger_jobs, roster_jobs, workbook_jobs, stream_jobs)
 OUTPUT_ARGS = ("out_root", "snapshot_root", "table_path")
@@ -51,11 +51,12 @@ def main(argv: list[str] | None = None) -> None:
     stores_itself = next((p for p in OUTPUT_ARGS if p in params), None)
     if args.out and stores_itself:
         kwargs[stores_itself] = args.out
-    result = fn(spark, args.data, **kwargs)
-    if args.out and not stores_itself:
-        result.write.mode("overwrite").parquet(args.out)
-    elif not args.out:
-        result.show(args.show, truncate=False)
+    with passing_tables(spark):
+        result = fn(spark, args.data, **kwargs)
+        if args.out and not stores_itself:
+            result.write.mode("overwrite").parquet(args.out)
+        elif not args.out:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

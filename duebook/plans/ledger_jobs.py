@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook import config
 from duebook.operators import aging, allocation, audits, clean, history, payments, reports, summary, vendors
-from duebook.session import bounded_broadcast, scratch_path, store
+from duebook.session import bounded_broadcast, passing_tables, scratch_path, store
 from duebook.sources import csv_export, sinks, tables
 from duebook.sources.ledger import ledger_scan as scan
 
@@ -232,12 +232,7 @@ def ledger_aging_reports(spark: SparkSession, data_dir: str, run_date: dt.date |
                          out_root: str | None = None) -> DataFrame:
     """The batch job: clean, age per ledger, build the three reports, store them for the run
     date (replacing that run whole) and return them."""
-    run_date = run_date or _today()
-    out_root = out_root or scratch_path(spark, "aging-runs")
-    clean_stored = store(cleaned(spark, data_dir), "clean-ledger")
-    bundle = reports.report_bundle(aging.aged_for_reports(clean_stored))
-    sinks.write_reports(bundle, out_root, run_date)
-    return sinks.read_run(spark, out_root, run_date).drop("run_stamp")
+    return report_sink(spark, data_dir, run_date, out_root).drop("run_stamp")
 
 
 def aging_run(spark: SparkSession, data_dir: str, run_date: dt.date | None = None, out_root: str | None = None) -> DataFrame:
@@ -248,9 +243,10 @@ def aging_run(spark: SparkSession, data_dir: str, run_date: dt.date | None = Non
     """
     run_date = run_date or _today()
     out_root = out_root or scratch_path(spark, "aging-runs")
-    bundle = store(report_bundle(spark, data_dir), "run-reports")
-    rows = store(summary.run_rows(bundle, resolve_eur_rate(spark, data_dir)), "run")
-    sinks.write_reports(rows, out_root, run_date, kind="runs")
+    with passing_tables(spark):
+        bundle = store(report_bundle(spark, data_dir), "run-reports")
+        rows = store(summary.run_rows(bundle, resolve_eur_rate(spark, data_dir)), "run")
+        sinks.write_reports(rows, out_root, run_date, kind="runs")
     return sinks.read_whole_run(spark, out_root, run_date)
 
 

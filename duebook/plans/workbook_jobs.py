@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from duebook.operators import aging, clean, reports
-from duebook.session import scratch_path
+from duebook.session import passing_tables, scratch_path
 from duebook.sources import sinks, tables, xlsx
 
 FILE = ("file_path",)
@@ -57,8 +57,9 @@ def workbook_aging_reports(spark: SparkSession, data_dir: str, run_date: dt.date
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     out_root = out_root or scratch_path(spark, "workbook-runs")
     files = files if files is not None else _files(spark, data_dir)
-    decoded, checks = xlsx.read_workbooks(files)
-    checks.write.mode("overwrite").parquet(sinks.run_dir(out_root, run_date, "checks"))
-    sinks.write_reports(file_reports(decoded), out_root, run_date)
+    with passing_tables(spark):
+        decoded, checks = xlsx.read_workbooks(files)
+        checks.write.mode("overwrite").parquet(sinks.run_dir(out_root, run_date, "checks"))
+        sinks.write_reports(file_reports(decoded), out_root, run_date)
     out = sinks.read_run(spark, out_root, run_date, schema=FILE_REPORT_SCHEMA)
     return out.drop("run_stamp")

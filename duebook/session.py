@@ -6,6 +6,9 @@ import io
 import os
 import uuid
 import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_TEXT_BYTES = 64 << 20
 
+# Folders that ``store`` made since the innermost ``passing_tables`` block began.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
 
 def builder(app_name: str = "duebook", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs assume (UTC, AQE, no web UI)."""
@@ -26,6 +32,7 @@ def builder(app_name: str = "duebook", master: str | None = None) -> SparkSessio
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
 
@@ -54,14 +61,40 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     Used where a result feeds several later steps: the work is done once, the lineage is
-    cut, and a lost executor re-reads files instead of recomputing the whole plan.
+    cut, and a lost executor re-reads files instead of recomputing the whole plan. The
+    files stay unless a :func:`passing_tables` block is open.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    return store_result(df.sparkSession, lambda: df, name)
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Like :func:`store` for the table that ``build`` returns, less what it stored on the way."""
+    path, made = scratch_path(spark, name), _PASSING.get()
+    if made is not None:
+        made.append(path)
+    with passing_tables(spark):
+        df = build()
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`store` writes inside the block when it ends, also after an error.
+
+    Results that read such tables must be written or collected inside the block.
+    """
+    made: list[str] = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows and its text columns few enough bytes."""
     text = [F.coalesce(F.octet_length(df[f.name]), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]

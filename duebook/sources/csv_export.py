@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from duebook import config
 from duebook.functions.money import format_money
 from duebook.operators.reports import MONEY_COLUMNS, VENDOR
-from duebook.session import bounded_broadcast, path_exists, store
+from duebook.session import bounded_broadcast, passing_tables, path_exists, store
 from duebook.sources.sinks import run_dir
 
 FILE_KEYS = ("ledger_id", "report")
@@ -32,11 +32,12 @@ def write_export(bundle: DataFrame, out_root: str, run_date: dt.date) -> None:
     are ready before the files of an earlier run are replaced, and ``_SUCCESS`` marks a whole run.
     """
     texts = [F.col(c).alias(h) for c, h in zip(VENDOR, HEADINGS)] + [format_money(F.col(c)).alias(h) for c, h in zip(MONEY_COLUMNS, HEADINGS[len(VENDOR):])]
-    rows = store(bundle.select(*FILE_KEYS, "position", *texts), "export-rows")
-    # All rows of a file meet in one task, which sorts them on disk if need be and streams them out.
-    files = rows.repartition(*FILE_KEYS).sortWithinPartitions(*FILE_KEYS, "position").drop("position")
-    (files.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0)
-     .partitionBy(*FILE_KEYS).options(**_FORMAT, quoteAll=True).csv(run_dir(out_root, run_date, "exports")))
+    with passing_tables(bundle.sparkSession):
+        rows = store(bundle.select(*FILE_KEYS, "position", *texts), "export-rows")
+        # All rows of a file meet in one task, which sorts them on disk if need be and streams them out.
+        files = rows.repartition(*FILE_KEYS).sortWithinPartitions(*FILE_KEYS, "position").drop("position")
+        (files.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0)
+         .partitionBy(*FILE_KEYS).options(**_FORMAT, quoteAll=True).csv(run_dir(out_root, run_date, "exports")))
 
 
 def read_export(spark: SparkSession, out_root: str, run_date: dt.date) -> DataFrame:

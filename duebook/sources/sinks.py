@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from duebook import config
 from duebook.operators import aging, clean, reports
-from duebook.session import bounded_broadcast, store
+from duebook.session import bounded_broadcast, passing_tables, store
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("ledger_id", T.LongType()),
@@ -106,9 +106,10 @@ def upsert_ledgers(spark: SparkSession, items: DataFrame, cutoff, table_path: st
 def update_ledgers(spark: SparkSession, items: DataFrame, changed: DataFrame, table_path: str) -> None:
     """Recompute the reports of the ``changed`` ledgers from all their rows and overwrite
     those ledgers' partitions of the stored table."""
-    affected = items.join(bounded_broadcast(store(changed, "changed-ledgers")), "ledger_id", "left_semi")
-    fresh = _bundle_of(affected)
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(table_path)
+    with passing_tables(spark):
+        affected = items.join(bounded_broadcast(store(changed, "changed-ledgers")), "ledger_id", "left_semi")
+        fresh = _bundle_of(affected)
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(table_path)
 
 
 def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:

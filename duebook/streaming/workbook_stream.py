@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.session import path_exists
+from duebook.session import passing_tables, path_exists
 from duebook.sources import tables, xlsx
 
 
@@ -48,9 +48,10 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     if path_exists(spark, checks_root):
         seen = spark.read.parquet(checks_root).where(f"batch < {batch_id}").select("file_path")
         files = files.join(seen, "file_path", "left_anti")
-    rows, checks = xlsx.read_workbooks(files)
-    checks.write.mode("overwrite").parquet(f"{checks_root}/batch={batch_id}")
-    rows.write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id}")
+    with passing_tables(spark):
+        rows, checks = xlsx.read_workbooks(files)
+        checks.write.mode("overwrite").parquet(f"{checks_root}/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id}")
 
 
 def start_ingest(files: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -46,6 +46,8 @@ EXPECTED = {
     "currency_consistency_audit": ("ledger_id upload_currency line_currencies consistent", [
         (1, "USD", ["USD"], True), (2, "EGP", ["EGP", "USD"], False), (3, "EUR", [], False)]),
     "late_line_audit": ("ledger_id lines late_lines", [(1, 2, 0), (2, 4, 1), (3, 1, 0)]),
+    "aging_bucket": ("ledger_id row_no aging_bucket", [
+        (1, 1, "1-30 Days"), (1, 2, "Not Due"), (2, 1, "31-60 Days"), (2, 2, "1-30 Days"), (2, 3, "31-60 Days"), (2, 4, "Not Due"), (3, 1, "Not Due")]),
 }
 
 

@@ -168,3 +168,13 @@ def test_top_overdue_matches_plain_sort(spark):
         owed = sorted((r for r in rows if r[0] == ledger and r[3] < 0), key=lambda r: (r[3], r[1], r[2]))[:7]
         want += [(ledger, i + 1, r[1], r[2]) for i, r in enumerate(owed)]
     assert got == want
+
+
+def test_debit_lines_and_long_buckets_by_hand(spark):
+    aged = aging.attach_as_of(clean.ledger_clean(golden_raw(spark)))
+    lines = reports.debit_balance_lines(aged, reports.debit_balances(aged))
+    assert {(r.row_no, r.vendor_name, int(r.amount), r.days, r.aging_bucket) for r in lines.collect()} == {
+        (6, "Birch", 4000, 61, "61-90 Days"), (7, "Birch", -1500, 90, "61-90 Days")}
+    cells = reports.dense_buckets(reports.aging_pivot(reports.filter_account(aged))).where("vendor_name = 'Cedar'")
+    assert sorted((r.bucket_order, r.aging_bucket, int(r.amount)) for r in cells.collect()) == [
+        (1, "Not Due", 700), (2, "1-30 Days", 0), (3, "31-60 Days", 0), (4, "61-90 Days", 0), (5, "90+ Days", -700)]
