@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame. Its result is stored
-and read back as the ``docs`` of the next one, so a lost executor never repeats earlier stages.
+and read back as the ``docs`` of the next one, so a lost executor never repeats earlier stages; what a
+stage stored on the way is deleted.
 All stages but the last return the columns of ``documents``.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm import block_names, mixing, ngram_join, packing, toxicity
-from duebook.session import store
+from duebook.session import store_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,5 +47,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; the packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(spark, lambda: stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)

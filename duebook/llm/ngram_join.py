@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.graph import components
 from duebook.llm.words import mix, return_memory, shingle_sets, slices
-from duebook.session import bounded_broadcast, ship_package, store
+from duebook.session import bounded_broadcast, ship_package, store, store_result
 
 # Documents (and shingles) of one signature tree.
 TREE_DOCUMENTS = 1_500
@@ -291,7 +291,7 @@ def _clusters(keyed: DataFrame, profiles: DataFrame, copies: DataFrame) -> DataF
         ties = ties.join(bounded_broadcast(copies.select(F.col("id").alias(end), "first")), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
     clusters = components(ties).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     sizes = profiles.where("id IS NOT NULL AND n > 0").groupBy("id").agg(F.max("n").alias("n"), F.count("*").alias("rows"))
-    return store(_split(clusters.join(sizes, "id")), "clusters")
+    return _split(clusters.join(sizes, "id"))
 
 
 def _with_partners(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -315,6 +315,25 @@ def _with_partners(docs: DataFrame, members: DataFrame, words: int, percent: int
     return docs.join(bounded_broadcast(kept), "id").select("id", "text")
 
 
+def _linked_groups(docs: DataFrame, profiles: DataFrame, copies: DataFrame, words: int, percent: int) -> DataFrame:
+    """The smallest document that links of each linked one reach: (node, component)."""
+    spark, widespread = docs.sparkSession, _widespread(docs, words)
+    members = store_result(spark, lambda: _clusters(_keyed(docs, words, percent, widespread), profiles, copies), "clusters")
+    large = members.where("trees > 1")
+    if not large.isEmpty():
+        again = lambda: _clusters(_keyed(_with_partners(docs, large, words, percent), words, percent, widespread), profiles, copies)
+        members = members.where("trees = 1").unionByName(store_result(spark, again, "clusters"))
+    members = members.withColumn("label", F.col("id"))
+    every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
+    dealt = members.where("NOT shared").select("id", "label", "cluster", "tree").unionByName(
+        members.where("shared").select("id", "label", "cluster", every_tree.alias("tree")))
+    links = store(_tree_links(docs, dealt, words, percent), "links")
+    split = members.where("trees > 1")
+    if not split.isEmpty():
+        links = _join_trees(docs, split, links, words, percent)
+    return components(links) if not links.isEmpty() else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -327,26 +346,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    widespread = _widespread(docs, words)
     profiles = store(_profiles(docs, words), "shingle-profiles")
     sized = profiles.where("id IS NOT NULL AND n > 0")
 
     first = store(sized.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "repeated-sets")
     copies = store(sized.select("id", "digest").join(bounded_broadcast(first), "digest").where("id != first").groupBy("id").agg(F.min("first").alias("first")), "shingle-copies")
-    members = _clusters(_keyed(docs, words, percent, widespread), profiles, copies)
-    large = members.where("trees > 1")
-    if not large.isEmpty():
-        again = _keyed(_with_partners(docs, large, words, percent), words, percent, widespread)
-        members = members.where("trees = 1").unionByName(_clusters(again, profiles, copies))
-    members = members.withColumn("label", F.col("id"))
-    every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
-    dealt = members.where("NOT shared").select("id", "label", "cluster", "tree").unionByName(
-        members.where("shared").select("id", "label", "cluster", every_tree.alias("tree")))
-    links = store(_tree_links(docs, dealt, words, percent), "links")
-    split = members.where("trees > 1")
-    if not split.isEmpty():
-        links = _join_trees(docs, split, links, words, percent)
-    groups = components(links) if not links.isEmpty() else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    groups = store_result(docs.sparkSession, lambda: _linked_groups(docs, profiles, copies, words, percent), "linked-groups")
 
     named = profiles.select("id", "n").join(copies, "id", "left").withColumn("node", F.coalesce("first", "id"))
     return named.join(groups, "node", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
@@ -358,7 +363,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Groups are those of :func:`near_duplicates`. Documents without words or without an id stay.
     Where rows with words repeat an id, any one of them stays.
     """
-    found = store(near_duplicates(docs, id_col, text_col, **options).where("n_shingles > 0 AND component_id IS NOT NULL").select(F.col(id_col).alias("id"), "component_id"), "near-duplicates")
+    rows = lambda: near_duplicates(docs, id_col, text_col, **options).where("n_shingles > 0 AND component_id IS NOT NULL").select(F.col(id_col).alias("id"), "component_id")
+    found = store_result(docs.sparkSession, rows, "near-duplicates")
     dropped = bounded_broadcast(found.where("id != component_id").select("id").distinct())
     left = docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")
     repeated = found.where("id = component_id").groupBy("id").count().where("count > 1").select("id")
