@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.session import bounded_broadcast, store
+from duebook.session import bounded_broadcast, store, store_result
 
 BLOCK_CHARACTERS = 16_384
 
@@ -99,7 +99,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Where rows repeat both id and text, any one of them stays.
     """
-    found = store(exact_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("id"), "text_sha256", "kept"), "duplicates")
+    rows = lambda: exact_duplicates(docs, id_col, text_col, **options).select(F.col(id_col).alias("id"), "text_sha256", "kept")
+    found = store_result(docs.sparkSession, rows, "duplicates")
     decided = found.groupBy("id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     dropped, repeated = decided.where("NOT kept"), decided.where("kept AND rows > 1")
 
