@@ -48,13 +48,17 @@ def _pieces(name: str, edits: int) -> F.Column:
 
 
 def _nearby_pieces(name: str, edits: int) -> F.Column:
-    """The keys under which a name that is at most ``edits`` shorter, and as many edits away, has a piece in common."""
+    """The keys under which a name that is at most ``edits`` shorter, and as many edits away, has a piece in common.
+
+    A piece moves by what is inserted less what is deleted before it; what follows it must make up the rest of
+    the difference in length. Places that would take more edits than allowed need no key.
+    """
     keys = []
     for less in range(edits + 1):
         length = F.length(name) - less
         cut = lambda i: F.floor(length * i / (edits + 1))
         for i in range(edits + 1):
-            for shift in range(-edits, edits + 1):
+            for shift in (s for s in range(-edits, edits + 1) if abs(s) + abs(less - s) <= edits):
                 start, size = cut(i) + shift, cut(i + 1) - cut(i)
                 inside = (length >= 0) & (start >= 0) & (start + size <= F.length(name))
                 keys.append(F.when(inside, F.xxhash64(length, F.lit(i), F.substring(name, start + 1, size))))
@@ -69,7 +73,9 @@ def vendor_name_typos(cleaned: DataFrame, max_edits: int = 2) -> DataFrame:
 
     So many edits leave one of ``max_edits`` + 1 pieces of the shorter name whole, at most that
     many places away. Names meet under such a piece only, whatever their length, and the exact
-    distance is part of the join's condition, so no other pairs leave it.
+    distance is part of the join's condition, so no other pairs leave it. Both sides of the joins are
+    shuffled: the keys of a name take many times its stored size, from which Spark would judge them small
+    enough to be gathered for a broadcast.
     """
     named = cleaned.select(comparable_name().alias("name"), "supplier").where(~F.col("name").isin("", config.DEFAULT_VENDOR_NAME.lower()))
     names = store(named.distinct().groupBy("name").agg(F.sort_array(F.collect_list("supplier")).alias("suppliers")), "vendor-names")
@@ -77,6 +83,6 @@ def vendor_name_typos(cleaned: DataFrame, max_edits: int = 2) -> DataFrame:
     long = names.select(F.col("name").alias("b"), F.explode(_nearby_pieces("name", max_edits)).alias("key"))
     once = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
     near = F.levenshtein("a", "b", max_edits)
-    found = short.join(long, (short["key"] == long["key"]) & once & (near >= 0)).select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), near.alias("edits")).distinct()
-    who = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("suppliers").alias(f"suppliers_{side}"))
+    found = short.join(long.hint("merge"), (short["key"] == long["key"]) & once & (near >= 0)).select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), near.alias("edits")).distinct()
+    who = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("suppliers").alias(f"suppliers_{side}")).hint("merge")
     return found.join(who("a"), "name_a").join(who("b"), "name_b").select("name_a", "name_b", "edits", "suppliers_a", "suppliers_b")

@@ -93,3 +93,11 @@ def test_typos_equal_all_pairs_compared(spark):
 def test_typos_of_stored_ledger(spark, small_dir):
     pairs = [tuple(r) for r in ledger_jobs.ledger_clean(spark, small_dir).select("supplier", "vendor_name").distinct().collect()]
     assert found_typos(ledger_jobs.vendor_name_typos(spark, small_dir)) == typos(pairs, 2)
+
+
+def test_typo_keys_are_shuffled_not_broadcast(spark):
+    names = spark.createDataFrame([("1", "Northwind"), ("2", "Nortwind")], "supplier string, vendor_name string")
+    found = vendors.vendor_name_typos(names)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found_typos(found) == {("northwind", "nortwind", 1, ("1",), ("2",))}
