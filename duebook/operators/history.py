@@ -12,6 +12,8 @@ from duebook.session import bounded_broadcast
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Line items whose documents one task adds up.
+LINES_PER_TASK = 250_000
 
 
 def _ap_scope(aged: DataFrame) -> DataFrame:
@@ -162,11 +164,16 @@ def open_item_changes(items: DataFrame, history: DataFrame) -> DataFrame:
     ``items`` is the cleaned ledger with ``document_number``, ``history`` the result of
     :func:`aging_history`. Each line counts for its own ledger and, with the opposite role, for the
     next one, so both sides meet in one aggregation and no documents are joined.
+
+    Nearly every line is a document of its own, so adding up before the shuffle would only fill
+    memory. The lines are dealt out by document first, to as many tasks as their number needs.
     """
     later = history.where(F.col("previous_ledger_id").isNotNull())
     roles = later.select("ledger_id", "company_code", F.col("ledger_id").alias("later"), F.lit(True).alias("now")).unionByName(
         later.select(F.col("previous_ledger_id").alias("ledger_id"), "company_code", F.col("ledger_id").alias("later"), F.lit(False).alias("now")))
-    lines = items.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS)).join(bounded_broadcast(roles), "ledger_id")
+    scoped = items.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS)).select("ledger_id", "supplier", "document_number", "amount")
+    dealt = scoped.repartition(items.count() // LINES_PER_TASK + 1, "supplier", "document_number")
+    lines = dealt.join(bounded_broadcast(roles), "ledger_id")
     total = lambda now: F.coalesce(F.sum(F.when(F.col("now") == now, F.col("amount"))), F.lit(0)).cast(config.TOTAL_MONEY_TYPE)
     documents = lines.groupBy("company_code", F.col("later").alias("ledger_id"), "supplier", "document_number").agg(
         total(False).alias("previous_amount"), total(True).alias("amount"), F.max("now").alias("_now"), F.min("now").alias("_only_now"))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from duebook.functions import cleaning
-from duebook.operators import clean
+from duebook.operators import clean, history
 from duebook.plans import ledger_jobs
 from duebook.sources import tables
 
@@ -58,6 +58,18 @@ def test_open_item_changes(spark, small_dir, lines):
     assert all(moves[h.ledger_id] == h.change_total for h in history if h.previous_ledger_id is not None)
 
 
+def test_documents_are_dealt_out_before_they_are_summed(spark, monkeypatch):
+    monkeypatch.setattr(history, "LINES_PER_TASK", 10)
+    items = spark.range(1, 41).selectExpr("id % 2 + 1 AS ledger_id", "string(id div 20) AS supplier", "string(id div 4) AS document_number", "'31210100' AS gl_account", "CAST(id AS decimal(20,4)) AS amount")
+    uploads = spark.createDataFrame([("X", 1, None), ("X", 2, 1)], "company_code string, ledger_id long, previous_ledger_id long")
+    got = history.open_item_changes(items, uploads)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("Exchange hashpartitioning(")[1:]
+    assert len(below) == 1 and "HashAggregate" not in below[0]
+    assert below[0].startswith("supplier") and ", 5), " in below[0].splitlines()[0]
+    assert sum(r.change for r in got.collect()) == sum(range(1, 41, 2)) - sum(range(2, 41, 2))
+
+
 def test_payment_proposal(spark, small_dir, lines):
     current = {r.ledger_id for r in ledger_jobs.current_company_aging(spark, small_dir).collect()}
     left = {(r.ledger_id, r.invoice_row_no): r.amount for r in ledger_jobs.prepayment_allocation(spark, small_dir).where("prepayment_row_no IS NULL").collect()}
