@@ -58,17 +58,20 @@ def _merged_as_of(as_of: DataFrame) -> DataFrame:
 
 def _refresh_reports(batch: DataFrame, batch_id: int, state_root: str, reports_path: str) -> None:
     cleaned = cleaned_stream(batch)
-    # 1. Keep this batch's state: amounts summed per vendor line, account and payment date (all
-    #    a report needs), and each ledger's latest posting date over all its rows.
+    # 1. Keep this batch's state: its amounts by vendor line, account and payment date (all a
+    #    report needs), and each ledger's latest posting date over all its rows. Amounts are
+    #    stored as they come and summed when batches are merged, which saves a shuffle here.
     scoped = cleaned.where(F.col("gl_account").isin(*config.REPORT_ACCOUNTS))
     sums, as_of = StreamState(f"{state_root}/sums", _merged_sums), StreamState(f"{state_root}/as_of", _merged_as_of)
-    new_sums = sums.add(batch_id, _merged_sums(scoped))
+    new_sums = sums.add(batch_id, scoped.select(*aging.due_keys(), F.col("amount").cast(SUM_TYPE).alias("amount")))
     new_as_of = as_of.add(batch_id, aging.as_of_date(cleaned))
     # 2. Rebuild the reports of every ledger that this batch touched from the merged state; a
     #    later posting date moves the as-of date of the whole ledger.
     touched = new_as_of.select("ledger_id")
     dates = as_of.of_ledgers(batch_id, touched, new_as_of.schema)
-    bundle = reports.report_bundle(aging.age_amounts(sums.of_ledgers(batch_id, touched, new_sums.schema), bounded_broadcast(dates)))
+    # The reports add the amounts up themselves, so those of several batches need no merging first.
+    amounts = sums.rows_of_ledgers(batch_id, touched, new_sums.schema)
+    bundle = reports.report_bundle(aging.age_amounts(amounts, bounded_broadcast(dates)))
     _dynamic_overwrite(bundle, reports_path)
 
 
@@ -76,10 +79,11 @@ def start_report_refresh(items: DataFrame, state_root: str, reports_path: str, c
                          available_now: bool = True) -> StreamingQuery:
     """Keep a report table (partitioned by ledger) current as line items arrive.
 
-    Each micro-batch stores its partial sums, then rebuilds and replaces the reports of the
-    ledgers it touched from the merged sums. The work per batch grows with the number of
-    distinct (vendor line, account, payment date) keys of those ledgers, not with their row
-    count. No row is dropped for being late: a late row simply refreshes its ledger.
+    Each micro-batch stores its amounts, then rebuilds and replaces the reports of the ledgers
+    it touched from all stored amounts. These are summed per (vendor line, account, payment
+    date) whenever batches are merged, so the work per batch grows with the number of those
+    keys and with the rows of the few batches that are not merged yet. No row is dropped for
+    being late: a late row simply refreshes its ledger.
     """
     writer = (
         items.writeStream.option("checkpointLocation", checkpoint)

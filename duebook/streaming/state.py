@@ -64,9 +64,13 @@ class StreamState:
         return stored
 
     def of_ledgers(self, batch_id: int, ledgers: DataFrame, schema: T.StructType) -> DataFrame:
-        """The merged state of the given ledgers up to and with a batch; only their buckets are read."""
+        """The merged state of the given ledgers up to and with a batch."""
+        return self.merge(self.rows_of_ledgers(batch_id, ledgers, schema))
+
+    def rows_of_ledgers(self, batch_id: int, ledgers: DataFrame, schema: T.StructType) -> DataFrame:
+        """The state rows of the given ledgers as they are stored; only their buckets are read."""
         buckets = [r[0] for r in ledgers.select(_bucket()).distinct().collect()]
         rows = self._read(ledgers.sparkSession, slots_of(batch_id + 1), schema)
         if "bucket" in rows.columns:
             rows = rows.where(F.col("bucket").isin(buckets)).select(*schema.names)
-        return self.merge(rows.join(bounded_broadcast(ledgers), "ledger_id", "left_semi"))
+        return rows.join(bounded_broadcast(ledgers), "ledger_id", "left_semi")

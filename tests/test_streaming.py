@@ -58,6 +58,15 @@ def test_report_refresh_equals_batch(spark, small_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_amounts_of_a_batch_are_stored_as_they_come(spark, scratch):
+    line = {"ledger_id": 1, "supplier": "7", "vendor_name": "Northwind", "gl_account": "31210100", "posting_date": "2024-01-31", "payment_date": "2024-01-01", "amount_local": "-2.5"}
+    spark.createDataFrame([line | {"row_no": i} for i in range(3)], tables.LINE_ITEMS).coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = ledger_stream.line_item_stream(spark, f"{scratch}/landing")
+    ledger_stream.start_report_refresh(stream, f"{scratch}/state", f"{scratch}/reports", f"{scratch}/ck").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/state/sums/level=0/slot=0").count() == 3
+    assert [(r.report, float(r.days_1_30)) for r in ledger_stream.read_reports(spark, f"{scratch}/reports").collect()] == [("AP Aging", -7.5)]
+
+
 def test_access_stream_equals_batch(spark, small_dir, scratch):
     parts = _split(spark, small_dir, "access_requests", os.path.join(scratch, "parts"), parts=3)
     landing = os.path.join(scratch, "landing")
